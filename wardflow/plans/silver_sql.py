@@ -83,3 +83,43 @@ SELECT hospital_id,
        count(*) FILTER (WHERE activity_time = {CLEANING_CLOCK_SQL})::BIGINT AS clamped_time_rows
 FROM silver GROUP BY hospital_id
 """
+
+# The silver stream's result: logical micro-batches are UTC hours of broker
+# time, each with its clock (largest broker time) and watermark (largest
+# clamped time of all earlier hours minus 10 minutes).
+_STREAM_CTE = PARSED_RECORDS_CTE + """,
+hourly AS (SELECT *, date_trunc('hour', ts) AS hr, max(ts) OVER (PARTITION BY date_trunc('hour', ts)) AS clock
+           FROM timed),
+clamped AS (
+  SELECT *, CASE WHEN parsed_time IS NULL OR parsed_time > clock THEN clock ELSE parsed_time END AS activity_time
+  FROM hourly
+),
+hour_max AS (SELECT hr, max(activity_time) AS m FROM clamped GROUP BY hr),
+marks AS (
+  SELECT hr, max(m) OVER (ORDER BY hr ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - INTERVAL 10 MINUTE AS watermark
+  FROM hour_max
+),
+judged AS (
+  SELECT c.*, k.watermark, (k.watermark IS NOT NULL AND c.activity_time <= k.watermark) AS is_late
+  FROM clamped c JOIN marks k USING (hr)
+),
+emitted AS (
+  SELECT * FROM judged WHERE NOT is_late
+  QUALIFY row_number() OVER (PARTITION BY patient_id, bed_id, activity_type, activity_time
+                             ORDER BY hr, ts, part, off) = 1
+)"""
+
+SILVER_STREAM_SQL = "WITH " + _STREAM_CTE + """
+SELECT patient_id,
+       CASE WHEN upper(gender) IN ('M', 'MALE') THEN 'Male'
+            WHEN upper(gender) IN ('F', 'FEMALE') THEN 'Female' ELSE 'Unknown' END AS gender,
+       age, department, hospital_id, bed_id, activity_type, activity_time,
+       (CASE WHEN upper(gender) IN ('M', 'MALE', 'F', 'FEMALE') THEN false ELSE true END) AS unknown_gender,
+       (age <= 0 OR age > 110) AS invalid_age
+FROM emitted
+"""
+
+LATE_EVENTS_SQL = "WITH " + _STREAM_CTE + """
+SELECT patient_id, bed_id, activity_type, activity_time, watermark FROM judged WHERE is_late
+"""
