@@ -361,6 +361,23 @@ def patient_versions_as_of(spark, source_dir):
                                           gold.ts_literal(AS_OF))
 
 
+# ---------------------------------------------------------------- replay
+
+def encode_events(spark, source_dir):
+    """Silver events as JSON messages, written to text files for replay."""
+    from wardflow.plans import replay
+    out = scratch_path(spark, "messages")
+    (replay.encode_events(silver_frame(spark, source_dir))
+     .select(F.decode("value", "UTF-8").alias("value")).write.text(out))
+    return spark.read.text(out).select(F.encode("value", "UTF-8").alias("value"))
+
+
+def inject_faults(spark, source_dir):
+    """Clean silver events with the six simulator faults and repeats."""
+    from wardflow.plans import replay
+    return replay.inject_faults(replay.clean_events_numbered(silver_frame(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- capacity
 
 def bed_inventory(spark, source_dir):

@@ -123,3 +123,37 @@ FROM emitted
 LATE_EVENTS_SQL = "WITH " + _STREAM_CTE + """
 SELECT patient_id, bed_id, activity_type, activity_time, watermark FROM judged WHERE is_late
 """
+
+# Clean silver rows numbered by (time, patient, bed, type) with the six
+# faults applied by id mod 120 and rows with id mod 97 = 0 repeated.
+INJECT_FAULTS_SQL = "WITH " + SILVER_CTE + """,
+clean AS (
+  SELECT (row_number() OVER (ORDER BY activity_time NULLS FIRST, patient_id NULLS FIRST,
+                                      bed_id NULLS FIRST, activity_type NULLS FIRST) - 1)::BIGINT AS id,
+         patient_id, gender, age, department, hospital_id, bed_id, activity_type, activity_time
+  FROM silver WHERE unknown_gender = false AND invalid_age = false
+),
+donors AS (
+  SELECT *, id % 120 AS m, id // 120 AS r,
+    last_value(CASE WHEN id % 120 >= 6 THEN patient_id END IGNORE NULLS) OVER w AS dp,
+    last_value(CASE WHEN id % 120 >= 6 THEN id END IGNORE NULLS) OVER w AS did,
+    last_value(CASE WHEN id % 120 >= 6 THEN bed_id END IGNORE NULLS) OVER w AS db
+  FROM clean
+  WINDOW w AS (PARTITION BY hospital_id, activity_type ORDER BY id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+faulted AS (
+  SELECT id,
+    CASE WHEN m = 0 AND did IS NOT NULL THEN dp WHEN m = 2 THEN 'X' || CAST(id AS VARCHAR)
+         ELSE patient_id END AS patient_id,
+    CASE WHEN m = 5 THEN (['M', 'F', 'Unknown'])[r % 3 + 1] ELSE gender END AS gender,
+    CASE WHEN m = 4 THEN (CASE WHEN r % 2 = 0 THEN -5 ELSE 150 END) ELSE age END AS age,
+    department, hospital_id,
+    CASE WHEN m = 1 AND did IS NOT NULL THEN db ELSE bed_id END AS bed_id,
+    CASE WHEN m = 2 THEN 'Discharge' ELSE activity_type END AS activity_type,
+    CASE WHEN m = 3 THEN activity_time + to_hours(CAST(1 + r % 72 AS INTEGER)) ELSE activity_time END AS activity_time
+  FROM donors
+)
+SELECT f.* FROM faulted f, (SELECT unnest([0, 1]) AS c) copies
+WHERE copies.c = 0 OR f.id % 97 = 0
+"""
