@@ -65,9 +65,11 @@ def flag_invalid_age(df: DataFrame, column: str = "age", lo: int = MIN_AGE,
     return df.withColumn("invalid_age", (a < F.lit(lo)) | (a > F.lit(hi)))
 
 
-def conform_schema(df: DataFrame, schema: StructType = SILVER) -> DataFrame:
-    """Add missing expected columns as typed nulls and order them as declared."""
+def conform_schema(df: DataFrame, schema: StructType = SILVER,
+                   keep: list[str] | None = None) -> DataFrame:
+    """Add missing expected columns as typed nulls and order them as declared;
+    ``keep`` columns follow unchanged."""
     present = set(df.columns)
-    cols = [F.col(f.name).cast(f.dataType) if f.name in present
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(c) for c in (keep or [])])

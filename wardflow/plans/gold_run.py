@@ -12,6 +12,7 @@ and doubles nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ PUBLISH_ORDER = ["dim_patient", "dim_department", "open_sessions", "bed_state",
                  "patient_department_state", "fact_patient_flow", "control"]
 FACT_PARTITION = "admission_date"
 STAGE_DIR = "_stage"
+# Independent table writes of one run are submitted as concurrent Spark jobs.
+WRITE_THREADS = 8
 COMPLETE = "_complete"
 
 
@@ -51,7 +54,8 @@ class GoldStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return read_or_empty(self.spark, self.path(name), GOLD_TABLES[name], self.fmt)
+        # Gold tables are written only with their declared schema.
+        return read_or_empty(self.spark, self.path(name), GOLD_TABLES[name], self.fmt, infer=False)
 
     def facts(self) -> DataFrame:
         return self.read("fact_patient_flow")
@@ -66,69 +70,97 @@ class GoldStore:
 
 def seed_store(spark: SparkSession, store: GoldStore, seeds: dict[str, DataFrame]) -> None:
     """Initialise gold tables from seed frames (the fact table partitioned by date)."""
-    for name, df in seeds.items():
+    def put(item):
+        name, df = item
         df = df.select(*GOLD_TABLES[name].fieldNames())
         if name == "fact_patient_flow":
             df = df.repartition(FACT_PARTITION)
         store.write(name, df)
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        list(pool.map(put, seeds.items()))
 
 
-def _stage_write(store: GoldStore, stage: str, name: str, df: DataFrame,
-                 partition_by: list[str] | None = None) -> DataFrame:
-    write_table(df, f"{stage}/{name}", store.fmt, "overwrite", partition_by)
-    schema = GOLD_TABLES.get(name) or df.schema
-    return read_table(store.spark, f"{stage}/{name}", schema, store.fmt)
+def _stage_path(stage: str, name: str) -> str:
+    return f"{stage}/{name}"
+
+
+def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent outputs to the stage concurrently and read them back."""
+    def write(item):
+        name, df = item
+        parts = [FACT_PARTITION] if name == "fact_patient_flow" else None
+        write_table(df, _stage_path(stage, name), store.fmt, "overwrite", parts)
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        list(pool.map(write, frames.items()))
+    return {n: read_table(store.spark, _stage_path(stage, n), GOLD_TABLES[n], store.fmt, infer=False)
+            for n in frames}
 
 
 def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
                       batch: DataFrame, now: Column, newer_location: bool = False,
                       pipeline: str = gold.PIPELINE) -> None:
-    """Compute every output of the run from ``state`` and write it to ``stage``."""
-    spark = store.spark
-    # Materialise the inputs each later step reads more than once.
-    batch = _stage_write(store, stage, "batch", batch.select(*SILVER.fieldNames()))
-    judged = _stage_write(store, stage, "judged",
-                          gold.judge_admissions(gold.admissions(batch), state["open_sessions"],
-                                                state["bed_state"]))
+    """Compute every output of the run from ``state`` and write it to ``stage``.
+
+    The batch, the judged admissions and the matched discharges feed several
+    outputs; they are kept in memory for the staging jobs.  They derive only
+    from the tables as they were before the run, which do not change until
+    publishing, and publishing reads only the stage, so a lost block is
+    recomputed to the same rows.
+    """
+    batch = batch.select(*SILVER.fieldNames()).persist()
+    judged = gold.judge_admissions(gold.admissions(batch), state["open_sessions"],
+                                   state["bed_state"]).persist()
     valid = gold.valid_admissions(judged)
     opened = gold.open_sessions_insert(state["open_sessions"], valid)
-    matches = _stage_write(store, stage, "matches", gold.match_discharges(batch, opened))
-
-    dim_p = _stage_write(store, stage, "dim_patient",
-                         gold.merge_patients(state["dim_patient"], batch, now))
-    dim_d = _stage_write(store, stage, "dim_department",
-                         gold.insert_departments(state["dim_department"], batch))
-    _stage_write(store, stage, "open_sessions", gold.close_sessions(opened, matches))
-    _stage_write(store, stage, "bed_state",
-                 gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches))
+    matches = gold.match_discharges(batch, opened).persist()
     upsert = gold.upsert_location_newer if newer_location else gold.upsert_location
-    loc = _stage_write(store, stage, "patient_department_state",
-                       upsert(state["patient_department_state"], batch))
+    staged = _stage_all(store, stage, {
+        "dim_patient": gold.merge_patients(state["dim_patient"], batch, now),
+        "dim_department": gold.insert_departments(state["dim_department"], batch),
+        "open_sessions": gold.close_sessions(opened, matches),
+        "bed_state": gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
+        "patient_department_state": upsert(state["patient_department_state"], batch),
+    })
 
     # Only the admission dates with a new or closed stay are rewritten.  The
     # list of dates is a control value bounded by the days the batch spans.
     dates = [r[0] for r in gold.touched_dates(valid, matches).collect()]
     base = state["fact_patient_flow"].filter(F.col(FACT_PARTITION).isin(dates))
-    new_rows = gold.new_fact_rows(valid, dim_p, dim_d, loc, now)
+    new_rows = gold.new_fact_rows(valid, staged["dim_patient"], staged["dim_department"],
+                                  staged["patient_department_state"], now)
     facts = gold.close_facts(gold.insert_facts(base, new_rows), matches, now)
-    _stage_write(store, stage, "fact_patient_flow", facts.repartition(FACT_PARTITION),
-                 [FACT_PARTITION])
-    _stage_write(store, stage, "control", gold.advance_high_water(state["control"], batch, pipeline))
-    spark.createDataFrame([(len(dates),)], "touched_dates int").write.mode("overwrite") \
+    tail = {"control": gold.advance_high_water(state["control"], batch, pipeline)}
+    if dates:
+        tail["fact_patient_flow"] = facts.repartition(FACT_PARTITION)
+    _stage_all(store, stage, tail)
+    store.spark.createDataFrame([(len(dates),)], "touched_dates int").write.mode("overwrite") \
         .format(store.fmt).save(f"{stage}/{COMPLETE}")
+    for df in (batch, judged, matches):
+        df.unpersist()
 
 
 def publish(store: GoldStore, stage: str, stop_after: int | None = None) -> list[str]:
-    """Overwrite the gold tables from a complete stage, control table last."""
-    done = []
-    for name in PUBLISH_ORDER:
-        if stop_after is not None and len(done) >= stop_after:
-            raise RunStopped(f"stopped after publishing {done}")
-        staged = f"{stage}/{name}"
-        if name == "fact_patient_flow" and not table_exists(store.spark, staged, store.fmt):
-            continue
-        store.write(name, read_table(store.spark, staged, GOLD_TABLES[name], store.fmt))
-        done.append(name)
+    """Overwrite the gold tables from a complete stage, control table last.
+
+    The tables other than the control table are published concurrently;
+    ``stop_after`` (for failure drills) publishes that many of them one by
+    one and then stops before the mark.
+    """
+    names = [n for n in PUBLISH_ORDER if n != "control"]
+    if not table_exists(store.spark, _stage_path(stage, "fact_patient_flow"), store.fmt):
+        names.remove("fact_patient_flow")
+
+    def put(name):
+        store.write(name, read_table(store.spark, _stage_path(stage, name), GOLD_TABLES[name],
+                                     store.fmt, infer=False))
+        return name
+
+    if stop_after is not None:
+        done = [put(n) for n in names[:stop_after]]
+        raise RunStopped(f"stopped after publishing {done}")
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        done = list(pool.map(put, names))
+    done.append(put("control"))
     return done
 
 

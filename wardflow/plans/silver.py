@@ -50,11 +50,13 @@ def dedup_earliest(df: DataFrame) -> DataFrame:
     return first_by(df, EVENT_KEY, [F.col(c) for c in RECORD_ORDER])
 
 
-def normalize_and_flag(df: DataFrame) -> DataFrame:
+def normalize_and_flag(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Normalise gender, add both flags, and conform to the silver schema,
+    followed by any ``keep`` columns."""
     df = cleaning.normalize_gender(df)
     df = cleaning.flag_unknown_gender(df)
     df = cleaning.flag_invalid_age(df)
-    return cleaning.conform_schema(df, SILVER)
+    return cleaning.conform_schema(df, SILVER, keep=keep)
 
 
 def clean_records(records: DataFrame, clock: Column | dt.datetime | str) -> DataFrame:

@@ -15,8 +15,14 @@ from wardflow.schemas import DIM_DEPARTMENT, DIM_PATIENT, FACT
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
-               fmt: str = "parquet") -> DataFrame:
-    """Batch scan of a stored table, cast to the declared schema when given."""
+               fmt: str = "parquet", infer: bool = True) -> DataFrame:
+    """Batch scan of a stored table, cast to the declared schema when given.
+
+    With ``infer=False`` the declared schema is handed to the reader, so no
+    footer is read to infer one (for tables this library wrote itself).
+    """
+    if schema is not None and not infer:
+        return spark.read.schema(schema).format(fmt).load(path)
     df = spark.read.format(fmt).load(path)
     if schema is None:
         return df
@@ -30,10 +36,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", infer: bool = True) -> DataFrame:
     """The table if it exists, otherwise a typed empty frame."""
     try:
-        return read_table(spark, path, schema, fmt)
+        return read_table(spark, path, schema, fmt, infer)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return empty_frame(spark, schema)
