@@ -67,3 +67,11 @@ def test_replayed_feed_matches_sql(spark):
     con = duck(folder)
     assert_same(sj.silver_clean_stream(spark, folder), con, silver_sql.SILVER_STREAM_SQL)
     assert_same(sj.late_events_dropped(spark, folder), con, silver_sql.LATE_EVENTS_SQL)
+
+
+def test_stay_stream_matches_sql(spark):
+    from wardflow.plans import capacity_sql
+    from wardflow.streaming import jobs as sj
+    folder = f"{data_root()}/sf0.001"
+    assert_same(sj.stays_in_event_order_stream(spark, folder), duck(folder),
+                capacity_sql.STAYS_IN_EVENT_ORDER_STREAM_SQL)

@@ -30,15 +30,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def joined_facts(fact: DataFrame, dim_patient: DataFrame, history: bool = False) -> DataFrame:
     """Facts with the gender of their patient version; unmatched facts drop out."""
     dim = dim_patient if history else current_rows(dim_patient)
-    versions = (dim.select(F.col("surrogate_key").alias("_psk"), "gender")
-                .dropDuplicates(["_psk"]))
+    # Identical repeated rows count once; distinct on the two columns is a
+    # hash aggregate (rows equal in surrogate_key are copies).
+    versions = dim.select(F.col("surrogate_key").alias("_psk"), "gender").distinct()
     return fact.join(versions, fact["patient_sk"] == versions["_psk"], "inner").drop("_psk")
 
 
 def with_department(df: DataFrame, dim_department: DataFrame) -> DataFrame:
     """Add the department name through an inner join on department_sk."""
-    d = (dim_department.select(F.col("surrogate_key").alias("_dsk"), "department")
-         .dropDuplicates(["_dsk"]))
+    d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
     return df.join(bounded_broadcast(d), df["department_sk"] == d["_dsk"], "inner").drop("_dsk")
 
 

@@ -110,7 +110,9 @@ emitted AS (
                              ORDER BY hr, ts, part, off) = 1
 )"""
 
-SILVER_STREAM_SQL = "WITH " + _STREAM_CTE + """
+# The rows the silver stream emits, as a CTE named silver.
+STREAM_SILVER_CTE = _STREAM_CTE + """,
+silver AS (
 SELECT patient_id,
        CASE WHEN upper(gender) IN ('M', 'MALE') THEN 'Male'
             WHEN upper(gender) IN ('F', 'FEMALE') THEN 'Female' ELSE 'Unknown' END AS gender,
@@ -118,7 +120,9 @@ SELECT patient_id,
        (CASE WHEN upper(gender) IN ('M', 'MALE', 'F', 'FEMALE') THEN false ELSE true END) AS unknown_gender,
        (age <= 0 OR age > 110) AS invalid_age
 FROM emitted
-"""
+)"""
+
+SILVER_STREAM_SQL = "WITH " + STREAM_SILVER_CTE + "\nSELECT * FROM silver"
 
 LATE_EVENTS_SQL = "WITH " + _STREAM_CTE + """
 SELECT patient_id, bed_id, activity_type, activity_time, watermark FROM judged WHERE is_late

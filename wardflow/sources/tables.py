@@ -22,7 +22,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     footer is read to infer one (for tables this library wrote itself).
     """
     if schema is not None and not infer:
-        return spark.read.schema(schema).format(fmt).load(path)
+        # Partition columns come last from the reader; restore the declared order.
+        return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
     df = spark.read.format(fmt).load(path)
     if schema is None:
         return df
