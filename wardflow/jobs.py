@@ -339,6 +339,12 @@ def overstay_patients_history(spark, source_dir):
     return kpis.overstay_patients(*_star(spark, source_dir), history=True)
 
 
+def daily_census(spark, source_dir):
+    """Stays in a bed at the end of each day per department, as of the run clock."""
+    f, _, d = _star(spark, source_dir)
+    return kpis.daily_census(f, d, gold.ts_literal(RUN_CLOCK))
+
+
 def table_counts(spark, source_dir):
     f, p, d = _star(spark, source_dir)
     return kpis.table_counts(p, d, f)

@@ -149,3 +149,24 @@ def table_counts(dim_patient: DataFrame, dim_department: DataFrame, fact: DataFr
 def preview(df: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
     """First ``n`` rows in key order (a top-n, not a full sort)."""
     return df.orderBy(*keys).limit(n)
+
+
+def daily_census(fact: DataFrame, dim_department: DataFrame, as_of: F.Column) -> DataFrame:
+    """Stays in a bed at the end of each day, per department name.
+
+    A stay counts on day D when it was admitted before D ends and was not
+    discharged by then; open stays count up to the last full day before
+    ``as_of``.  Each stay expands to the days it spans (bounded by the length
+    of the feed), and the counts are partial-aggregated before the shuffle.
+    Facts whose department key is unknown group under a null department.
+    """
+    last_day = F.date_sub(F.to_date(F.coalesce(F.col("discharge_time"), as_of)), 1)
+    # Stays discharged on their admission day span no full day.
+    spans = fact.filter((F.col("admission_time") < as_of) & (last_day >= F.col("admission_date")))
+    days = spans.select("bed_id", "department_sk",
+                        F.explode(F.sequence(F.col("admission_date"), last_day)).alias("census_date"))
+    d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
+    j = days.join(bounded_broadcast(d), days["department_sk"] == d["_dsk"], "left")
+    return j.groupBy("census_date", "department").agg(
+        F.count(F.lit(1)).alias("patients_in_bed"),
+        F.count_distinct("bed_id").alias("beds_in_use"))

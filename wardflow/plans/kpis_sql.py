@@ -86,3 +86,24 @@ KPI_VIEW_COUNTS_SQL = " UNION ALL ".join(
         ("vw_department_inflow", DEPARTMENT_INFLOW_SQL),
         ("vw_overstay_patients", OVERSTAY_PATIENTS_SQL),
     ])
+
+# Stays in a bed at the end of each day per department, as of the run clock.
+DAILY_CENSUS_SQL = """
+WITH spans AS (
+  SELECT f.bed_id, f.department_sk, f.admission_date,
+         CAST(coalesce(f.discharge_time AT TIME ZONE 'UTC', TIMESTAMP '2025-05-01 06:00:00') AS DATE)
+           - 1 AS last_day
+  FROM seed_fact_patient_flow f
+  WHERE f.admission_time AT TIME ZONE 'UTC' < TIMESTAMP '2025-05-01 06:00:00'
+),
+days AS (
+  SELECT bed_id, department_sk, CAST(unnest(range(admission_date, last_day + 1, INTERVAL 1 DAY)) AS DATE) AS census_date
+  FROM spans WHERE last_day >= admission_date
+)
+SELECT d.census_date, dep.department, count(*)::BIGINT AS patients_in_bed,
+       count(DISTINCT d.bed_id)::BIGINT AS beds_in_use
+FROM days d
+LEFT JOIN (SELECT DISTINCT surrogate_key, department FROM seed_dim_department) dep
+  ON d.department_sk = dep.surrogate_key
+GROUP BY d.census_date, dep.department
+"""
