@@ -30,8 +30,11 @@ def parse_events(df: DataFrame, column: str = "raw_json", schema: StructType = E
     wrong JSON type alone becomes null; unknown fields are ignored.
     """
     keep = keep or []
-    parsed = F.from_json(F.col(column), schema)
-    return df.select(*keep, *[parsed[f.name].alias(f.name) for f in schema.fields])
+    # Parse once into a struct, then expand it in a second projection.
+    # Extracting fields from the from_json call directly would let the
+    # optimizer split it into one single-field parse per field.
+    parsed = df.select(*keep, F.from_json(F.col(column), schema).alias("_event"))
+    return parsed.select(*keep, *[F.col(f"_event.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def parse_event_time(df: DataFrame, column: str = "activity_time") -> DataFrame:

@@ -17,9 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Width of the zero-padded parts of a bed id, e.g. H1004-ICU-B017.
 HOSPITAL_DIGITS, BED_DIGITS, DEPARTMENT_PREFIX = 2, 3, 3
 
-STAYS_SCHEMA = "bed_id string, patient_id string, admission_time timestamp, discharge_time timestamp"
-
-
 def bed_id(hospital_id, department, number) -> F.Column:
     """'H' + hospital (>= 2 digits) + '-' + first 3 letters upper-cased + '-B' + bed (>= 3 digits)."""
     return F.format_string(f"H%0{HOSPITAL_DIGITS}d-%s-B%0{BED_DIGITS}d", hospital_id,
@@ -80,40 +77,60 @@ def initial_occupants(bed_state: DataFrame) -> DataFrame:
                         F.col("_f.patient_id").alias("patient_id"))
 
 
-def replay_bed(events: pd.DataFrame) -> pd.DataFrame:
-    """Apply one bed's events in order: an admission takes a free bed, its
-    occupant's discharge frees it, every other event is rejected."""
-    events = events.sort_values(["kind", "activity_time", "patient_id"], kind="stable")
-    init = events[events["kind"] == INITIAL]
-    rest = events[events["kind"] != INITIAL].sort_values(
-        ["activity_time", "kind", "patient_id"], kind="stable")
-    bed = events["bed_id"].iloc[0]
-    stays = []  # [patient, admitted, discharged]
-    occupant = None
-    if len(init):
-        occupant = [init["patient_id"].iloc[0], init["activity_time"].iloc[0], None]
-        stays.append(occupant)
-    for kind, t, patient in zip(rest["kind"].to_numpy(), rest["activity_time"], rest["patient_id"]):
-        if kind == ADMISSION_KIND:
-            if occupant is None:
-                occupant = [patient, t, None]
-                stays.append(occupant)
-        elif occupant is not None and occupant[0] == patient:
-            occupant[2] = t
-            occupant = None
-    return pd.DataFrame({
-        "bed_id": [bed] * len(stays),
-        "patient_id": [s[0] for s in stays],
-        "admission_time": pd.to_datetime(pd.Series([s[1] for s in stays], dtype="object")),
-        "discharge_time": pd.to_datetime(pd.Series([s[2] for s in stays], dtype="object")),
-    })
+FOLD_SCHEMA = "bed_id string, patient_id string, admitted long, discharged long"
+
+
+def fold_sorted_beds(batches):
+    """Fold a partition of bed events sorted by (bed, initial first, time,
+    discharges first, patient): an admission takes a free bed, its occupant's
+    discharge frees it, every other event is rejected.
+
+    Arrow batches are consumed in order and the fold carries across batch
+    boundaries, so memory is bounded by the batch size, not by a bed's history.
+    """
+    bed = occupant = since = None
+    for pdf in batches:
+        beds, patients = pdf["bed_id"].tolist(), pdf["patient_id"].tolist()
+        kinds, times = pdf["kind"].tolist(), pdf["t_us"].tolist()
+        out = ([], [], [], [])
+
+        def emit(b, p, a, d):
+            out[0].append(b)
+            out[1].append(p)
+            out[2].append(a)
+            out[3].append(d)
+
+        for b, k, t, p in zip(beds, kinds, times, patients):
+            if b != bed:
+                if occupant is not None:
+                    emit(bed, occupant, since, None)
+                bed, occupant, since = b, None, None
+            if k == INITIAL or k == ADMISSION_KIND:
+                if occupant is None:
+                    occupant, since = p, t
+            elif occupant is not None and occupant == p:
+                emit(bed, occupant, since, t)
+                occupant = since = None
+        yield pd.DataFrame({"bed_id": out[0], "patient_id": out[1],
+                            "admitted": pd.array(out[2], dtype="Int64"),
+                            "discharged": pd.array(out[3], dtype="Int64")})
+    if occupant is not None:
+        yield pd.DataFrame({"bed_id": [bed], "patient_id": [occupant],
+                            "admitted": pd.array([since], dtype="Int64"),
+                            "discharged": pd.array([None], dtype="Int64")})
 
 
 def stays_in_event_order(silver: DataFrame, bed_state: DataFrame) -> DataFrame:
     """Stays per bed rebuilt in event order, independent of batch boundaries.
 
-    Events are shuffled by bed and each bed's sequence is folded in one
-    Arrow batch; a bed's sequence is bounded by its stays over the feed.
+    Events are hash-partitioned by bed and sorted within partitions by the
+    JVM; one Python pass per partition folds the beds in order.
     """
-    events = initial_occupants(bed_state).unionByName(bed_events(silver))
-    return events.groupBy("bed_id").applyInPandas(replay_bed, STAYS_SCHEMA)
+    events = (initial_occupants(bed_state).unionByName(bed_events(silver))
+              .select("bed_id", "kind", F.unix_micros("activity_time").alias("t_us"), "patient_id"))
+    ordered = (events.repartition("bed_id")
+               .sortWithinPartitions("bed_id", (F.col("kind") != F.lit(INITIAL)), "t_us", "kind",
+                                     "patient_id"))
+    stays = ordered.mapInPandas(fold_sorted_beds, FOLD_SCHEMA)
+    return stays.select("bed_id", "patient_id", F.timestamp_micros("admitted").alias("admission_time"),
+                        F.timestamp_micros("discharged").alias("discharge_time"))
