@@ -84,16 +84,14 @@ def _stage_path(stage: str, name: str) -> str:
     return f"{stage}/{name}"
 
 
-def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write independent outputs to the stage concurrently and read them back."""
+def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> None:
+    """Write the outputs of a run to the stage as concurrent jobs."""
     def write(item):
         name, df = item
         parts = [FACT_PARTITION] if name == "fact_patient_flow" else None
         write_table(df, _stage_path(stage, name), store.fmt, "overwrite", parts)
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
         list(pool.map(write, frames.items()))
-    return {n: read_table(store.spark, _stage_path(stage, n), GOLD_TABLES[n], store.fmt, infer=False)
-            for n in frames}
 
 
 def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
@@ -107,32 +105,33 @@ def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
     publishing, and publishing reads only the stage, so a lost block is
     recomputed to the same rows.
     """
-    batch = batch.select(*SILVER.fieldNames()).persist()
     judged = gold.judge_admissions(gold.admissions(batch), state["open_sessions"],
                                    state["bed_state"]).persist()
     valid = gold.valid_admissions(judged)
     opened = gold.open_sessions_insert(state["open_sessions"], valid)
     matches = gold.match_discharges(batch, opened).persist()
     upsert = gold.upsert_location_newer if newer_location else gold.upsert_location
-    staged = _stage_all(store, stage, {
-        "dim_patient": gold.merge_patients(state["dim_patient"], batch, now),
-        "dim_department": gold.insert_departments(state["dim_department"], batch),
-        "open_sessions": gold.close_sessions(opened, matches),
-        "bed_state": gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
-        "patient_department_state": upsert(state["patient_department_state"], batch),
-    })
+    dim_p = gold.merge_patients(state["dim_patient"], batch, now)
+    dim_d = gold.insert_departments(state["dim_department"], batch)
+    loc = upsert(state["patient_department_state"], batch)
 
     # Only the admission dates with a new or closed stay are rewritten.  The
     # list of dates is a control value bounded by the days the batch spans.
     dates = [r[0] for r in gold.touched_dates(valid, matches).collect()]
     base = state["fact_patient_flow"].filter(F.col(FACT_PARTITION).isin(dates))
-    new_rows = gold.new_fact_rows(valid, staged["dim_patient"], staged["dim_department"],
-                                  staged["patient_department_state"], now)
+    new_rows = gold.new_fact_rows(valid, dim_p, dim_d, loc, now)
     facts = gold.close_facts(gold.insert_facts(base, new_rows), matches, now)
-    tail = {"control": gold.advance_high_water(state["control"], batch, pipeline)}
+    outputs = {
+        "dim_patient": dim_p,
+        "dim_department": dim_d,
+        "open_sessions": gold.close_sessions(opened, matches),
+        "bed_state": gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
+        "patient_department_state": loc,
+        "control": gold.advance_high_water(state["control"], batch, pipeline),
+    }
     if dates:
-        tail["fact_patient_flow"] = facts.repartition(FACT_PARTITION)
-    _stage_all(store, stage, tail)
+        outputs["fact_patient_flow"] = facts.repartition(FACT_PARTITION)
+    _stage_all(store, stage, outputs)
     store.spark.createDataFrame([(len(dates),)], "touched_dates int").write.mode("overwrite") \
         .format(store.fmt).save(f"{stage}/{COMPLETE}")
     for df in (batch, judged, matches):
@@ -190,7 +189,10 @@ def run_gold(spark: SparkSession, root: str, silver: DataFrame,
     stage = f"{store.root}/{STAGE_DIR}/{run_id}"
     if table_exists(spark, f"{stage}/{COMPLETE}", fmt):
         return RunResult("republished", run_id, publish(store, stage, stop_after))
-    if batch.isEmpty():
+    # Counting the kept batch both fills the cache and decides an early end.
+    batch = batch.select(*SILVER.fieldNames()).persist()
+    if batch.count() == 0:
+        batch.unpersist()
         return RunResult("empty", run_id)
     compute_and_stage(store, stage, state, batch, now_col, newer_location, pipeline)
     return RunResult("published", run_id, publish(store, stage, stop_after))
