@@ -75,3 +75,19 @@ def test_stay_stream_matches_sql(spark):
     folder = f"{data_root()}/sf0.001"
     assert_same(sj.stays_in_event_order_stream(spark, folder), duck(folder),
                 capacity_sql.STAYS_IN_EVENT_ORDER_STREAM_SQL)
+
+
+def test_native_stream_lags_one_batch(spark, workdir):
+    import time
+    from wardflow.streaming.silver import clean_stream_native
+    for k, rows in enumerate(BATCHES):
+        batch_file(spark, f"{workdir}/topic", k, rows)
+        time.sleep(0.05)
+    q = (clean_stream_native(stream_landed_records(spark, f"{workdir}/topic", max_files_per_trigger=1))
+         .writeStream.format("parquet").option("checkpointLocation", f"{workdir}/ckpt")
+         .trigger(availableNow=True).start(f"{workdir}/out"))
+    q.awaitTermination()
+    emitted = sorted(r.patient_id for r in spark.read.parquet(f"{workdir}/out").collect())
+    # Within one running query Spark filters late rows one batch behind, so
+    # late1 is kept; the per-batch watermark of start_silver_stream drops it.
+    assert emitted == ["a", "b", "late1", "ok"]

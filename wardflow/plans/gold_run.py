@@ -84,14 +84,16 @@ def _stage_path(stage: str, name: str) -> str:
     return f"{stage}/{name}"
 
 
-def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> None:
-    """Write the outputs of a run to the stage as concurrent jobs."""
+def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent outputs to the stage as concurrent jobs and read them back."""
     def write(item):
         name, df = item
         parts = [FACT_PARTITION] if name == "fact_patient_flow" else None
         write_table(df, _stage_path(stage, name), store.fmt, "overwrite", parts)
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
         list(pool.map(write, frames.items()))
+    return {n: read_table(store.spark, _stage_path(stage, n), GOLD_TABLES[n], store.fmt, infer=False)
+            for n in frames}
 
 
 def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
@@ -111,27 +113,27 @@ def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
     opened = gold.open_sessions_insert(state["open_sessions"], valid)
     matches = gold.match_discharges(batch, opened).persist()
     upsert = gold.upsert_location_newer if newer_location else gold.upsert_location
-    dim_p = gold.merge_patients(state["dim_patient"], batch, now)
-    dim_d = gold.insert_departments(state["dim_department"], batch)
-    loc = upsert(state["patient_department_state"], batch)
-
-    # Only the admission dates with a new or closed stay are rewritten.  The
-    # list of dates is a control value bounded by the days the batch spans.
-    dates = [r[0] for r in gold.touched_dates(valid, matches).collect()]
+    with ThreadPoolExecutor(1) as side:
+        # Only the admission dates with a new or closed stay are rewritten.
+        # The list is a control value bounded by the days the batch spans;
+        # it is collected while the first outputs are staged.
+        touched = side.submit(lambda: [r[0] for r in gold.touched_dates(valid, matches).collect()])
+        staged = _stage_all(store, stage, {
+            "dim_patient": gold.merge_patients(state["dim_patient"], batch, now),
+            "dim_department": gold.insert_departments(state["dim_department"], batch),
+            "open_sessions": gold.close_sessions(opened, matches),
+            "bed_state": gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
+            "patient_department_state": upsert(state["patient_department_state"], batch),
+        })
+        dates = touched.result()
     base = state["fact_patient_flow"].filter(F.col(FACT_PARTITION).isin(dates))
-    new_rows = gold.new_fact_rows(valid, dim_p, dim_d, loc, now)
+    new_rows = gold.new_fact_rows(valid, staged["dim_patient"], staged["dim_department"],
+                                  staged["patient_department_state"], now)
     facts = gold.close_facts(gold.insert_facts(base, new_rows), matches, now)
-    outputs = {
-        "dim_patient": dim_p,
-        "dim_department": dim_d,
-        "open_sessions": gold.close_sessions(opened, matches),
-        "bed_state": gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
-        "patient_department_state": loc,
-        "control": gold.advance_high_water(state["control"], batch, pipeline),
-    }
+    tail = {"control": gold.advance_high_water(state["control"], batch, pipeline)}
     if dates:
-        outputs["fact_patient_flow"] = facts.repartition(FACT_PARTITION)
-    _stage_all(store, stage, outputs)
+        tail["fact_patient_flow"] = facts.repartition(FACT_PARTITION)
+    _stage_all(store, stage, tail)
     store.spark.createDataFrame([(len(dates),)], "touched_dates int").write.mode("overwrite") \
         .format(store.fmt).save(f"{stage}/{COMPLETE}")
     for df in (batch, judged, matches):

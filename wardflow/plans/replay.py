@@ -1,5 +1,5 @@
-"""Replay and test-input builders: events back to JSON messages, and the
-simulator's six faults injected into clean events."""
+"""Replay and test-input builders: events back to JSON messages, and six
+kinds of feed faults injected into clean events."""
 
 from __future__ import annotations
 
