@@ -345,6 +345,11 @@ def daily_census(spark, source_dir):
     return kpis.daily_census(f, d, gold.ts_literal(RUN_CLOCK))
 
 
+def readmissions(spark, source_dir):
+    """Thirty-day readmissions per department of the closed stay."""
+    return kpis.readmissions(*_star(spark, source_dir))
+
+
 def table_counts(spark, source_dir):
     f, p, d = _star(spark, source_dir)
     return kpis.table_counts(p, d, f)

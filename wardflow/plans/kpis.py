@@ -9,7 +9,7 @@ department dimension and group by department name, merging hospitals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.scd2 import current_rows
@@ -170,3 +170,32 @@ def daily_census(fact: DataFrame, dim_department: DataFrame, as_of: F.Column) ->
     return j.groupBy("census_date", "department").agg(
         F.count(F.lit(1)).alias("patients_in_bed"),
         F.count_distinct("bed_id").alias("beds_in_use"))
+
+
+# A new stay admitted within this many days after a discharge is a readmission.
+READMISSION_DAYS = 30
+
+
+def readmissions(fact: DataFrame, dim_patient: DataFrame, dim_department: DataFrame,
+                 days: int = READMISSION_DAYS) -> DataFrame:
+    """Closed stays followed by another stay of the same patient within ``days``
+    after discharge, per department name of the closed stay.
+
+    Facts are tied to patients through every version (so a patient's stays
+    stay linked across attribute changes).  The next admission comes from a
+    window per patient, bounded by that patient's stays.  Facts whose
+    department key is unknown group under a null department.
+    """
+    versions = (dim_patient.select(F.col("surrogate_key").alias("_psk"), "patient_id").distinct())
+    stays = fact.join(versions, fact["patient_sk"] == versions["_psk"], "inner")
+    w = Window.partitionBy("patient_id").orderBy("admission_time", "fact_key")
+    nxt = stays.withColumn("_next", F.lead("admission_time").over(w))
+    closed = nxt.filter(F.col("discharge_time").isNotNull())
+    within = (F.col("_next").isNotNull() & (F.col("_next") >= F.col("discharge_time"))
+              & (F.col("_next") <= F.col("discharge_time") + F.expr(f"INTERVAL {int(days)} DAYS")))
+    d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
+    j = closed.join(bounded_broadcast(d), closed["department_sk"] == d["_dsk"], "left")
+    return j.groupBy("department").agg(
+        F.count(F.lit(1)).alias("index_stays"),
+        F.count(F.when(within, F.lit(1))).alias("readmissions"),
+        (F.count(F.when(within, F.lit(1))) / F.count(F.lit(1))).alias("readmission_rate"))

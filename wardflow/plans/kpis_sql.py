@@ -107,3 +107,23 @@ LEFT JOIN (SELECT DISTINCT surrogate_key, department FROM seed_dim_department) d
   ON d.department_sk = dep.surrogate_key
 GROUP BY d.census_date, dep.department
 """
+
+# Closed stays with another stay of the same patient admitted within 30
+# days after discharge, per department of the closed stay.
+READMISSIONS_SQL = """
+WITH stays AS (
+  SELECT f.*, v.patient_id,
+         lead(f.admission_time) OVER (PARTITION BY v.patient_id ORDER BY f.admission_time, f.fact_key) AS nxt
+  FROM seed_fact_patient_flow f
+  JOIN (SELECT DISTINCT surrogate_key, patient_id FROM seed_dim_patient) v ON f.patient_sk = v.surrogate_key
+),
+closed AS (SELECT * FROM stays WHERE discharge_time IS NOT NULL)
+SELECT d.department, count(*)::BIGINT AS index_stays,
+       count(*) FILTER (WHERE nxt >= discharge_time AND nxt <= discharge_time + INTERVAL 30 DAY)::BIGINT
+         AS readmissions,
+       count(*) FILTER (WHERE nxt >= discharge_time AND nxt <= discharge_time + INTERVAL 30 DAY) / count(*)
+         AS readmission_rate
+FROM closed c
+LEFT JOIN (SELECT DISTINCT surrogate_key, department FROM seed_dim_department) d ON c.department_sk = d.surrogate_key
+GROUP BY d.department
+"""
