@@ -89,94 +89,142 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- one gold run, step by step
 
-def _batch(spark, source_dir):
-    control = load(spark, source_dir, "seed_control", CONTROL)
-    return gold.read_increment(silver_frame(spark, source_dir), gold.high_water_micros(control))
+class RunSteps:
+    """The steps of one gold run over a folder's seed tables, each a DataFrame.
 
+    The batch is cleaned and written once; every step is built on that
+    written table, so the topic is parsed once however many steps a result
+    combines.
+    """
 
-def _now():
-    return gold.ts_literal(RUN_CLOCK)
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark, self.source_dir = spark, source_dir
+        self._batch = None
+
+    def table(self, name, schema):
+        return load(self.spark, self.source_dir, name, schema)
+
+    def batch(self) -> DataFrame:
+        if self._batch is None:
+            control = self.table("seed_control", CONTROL)
+            rows = gold.read_increment(silver_frame(self.spark, self.source_dir),
+                                       gold.high_water_micros(control))
+            out = scratch_path(self.spark, "batch")
+            write_table(rows, out)
+            self._batch = read_table(self.spark, out, SILVER, infer=False)
+        return self._batch
+
+    def now(self):
+        return gold.ts_literal(RUN_CLOCK)
+
+    def dim_patient(self):
+        return gold.merge_patients(self.table("seed_dim_patient", DIM_PATIENT), self.batch(), self.now())
+
+    def dim_department(self):
+        return gold.insert_departments(self.table("seed_dim_department", DIM_DEPARTMENT), self.batch())
+
+    def judged(self):
+        return gold.judge_admissions(gold.admissions(self.batch()),
+                                     self.table("seed_open_sessions", OPEN_SESSIONS),
+                                     self.table("seed_bed_state", BED_STATE))
+
+    def valid(self):
+        return gold.valid_admissions(self.judged())
+
+    def rejected(self):
+        return gold.rejected_admissions(self.judged())
+
+    def opened(self):
+        return gold.open_sessions_insert(self.table("seed_open_sessions", OPEN_SESSIONS), self.valid())
+
+    def occupied(self):
+        return gold.occupy_beds(self.table("seed_bed_state", BED_STATE), self.valid())
+
+    def location(self):
+        return gold.upsert_location(self.table("seed_patient_location", LOCATION), self.batch())
+
+    def matches(self):
+        return gold.match_discharges(self.batch(), self.opened())
+
+    def orphans(self):
+        return gold.orphan_discharges(self.batch(), self.opened(), self.matches())
+
+    def open_sessions(self):
+        return gold.close_sessions(self.opened(), self.matches())
+
+    def bed_state(self):
+        return gold.release_beds(self.occupied(), self.matches())
+
+    def inserted_facts(self):
+        new_rows = gold.new_fact_rows(self.valid(), self.dim_patient(), self.dim_department(),
+                                      self.location(), self.now())
+        return gold.insert_facts(self.table("seed_fact_patient_flow", FACT), new_rows)
+
+    def closed_facts(self):
+        return gold.close_facts(self.inserted_facts(), self.matches(), self.now())
+
+    def control(self):
+        return gold.advance_high_water(self.table("seed_control", CONTROL), self.batch())
 
 
 def read_increment(spark, source_dir):
-    return _batch(spark, source_dir)
+    return RunSteps(spark, source_dir).batch()
 
 
 def scd2_merge(spark, source_dir):
-    dim = load(spark, source_dir, "seed_dim_patient", DIM_PATIENT)
-    return gold.merge_patients(dim, _batch(spark, source_dir), _now())
+    return RunSteps(spark, source_dir).dim_patient()
 
 
 def insert_departments(spark, source_dir):
-    dim = load(spark, source_dir, "seed_dim_department", DIM_DEPARTMENT)
-    return gold.insert_departments(dim, _batch(spark, source_dir))
-
-
-def _judged(spark, source_dir):
-    return gold.judge_admissions(gold.admissions(_batch(spark, source_dir)),
-                                 load(spark, source_dir, "seed_open_sessions", OPEN_SESSIONS),
-                                 load(spark, source_dir, "seed_bed_state", BED_STATE))
+    return RunSteps(spark, source_dir).dim_department()
 
 
 def valid_admissions(spark, source_dir):
-    return gold.valid_admissions(_judged(spark, source_dir))
+    return RunSteps(spark, source_dir).valid()
 
 
 def rejected_admissions(spark, source_dir):
-    return gold.rejected_admissions(_judged(spark, source_dir))
+    return RunSteps(spark, source_dir).rejected()
 
 
 def open_sessions_insert(spark, source_dir):
-    return gold.open_sessions_insert(load(spark, source_dir, "seed_open_sessions", OPEN_SESSIONS),
-                                     valid_admissions(spark, source_dir))
+    return RunSteps(spark, source_dir).opened()
 
 
 def occupy_beds(spark, source_dir):
-    return gold.occupy_beds(load(spark, source_dir, "seed_bed_state", BED_STATE),
-                            valid_admissions(spark, source_dir))
+    return RunSteps(spark, source_dir).occupied()
 
 
 def upsert_location(spark, source_dir):
-    return gold.upsert_location(load(spark, source_dir, "seed_patient_location", LOCATION),
-                                _batch(spark, source_dir))
+    return RunSteps(spark, source_dir).location()
 
 
 def match_discharges(spark, source_dir):
-    return gold.match_discharges(_batch(spark, source_dir), open_sessions_insert(spark, source_dir))
+    return RunSteps(spark, source_dir).matches()
 
 
 def orphan_discharges(spark, source_dir):
-    opened = open_sessions_insert(spark, source_dir)
-    batch = _batch(spark, source_dir)
-    return gold.orphan_discharges(batch, opened, gold.match_discharges(batch, opened))
+    return RunSteps(spark, source_dir).orphans()
 
 
 def close_sessions(spark, source_dir):
-    return gold.close_sessions(open_sessions_insert(spark, source_dir),
-                               match_discharges(spark, source_dir))
+    return RunSteps(spark, source_dir).open_sessions()
 
 
 def release_beds(spark, source_dir):
-    return gold.release_beds(occupy_beds(spark, source_dir), match_discharges(spark, source_dir))
+    return RunSteps(spark, source_dir).bed_state()
 
 
 def insert_facts(spark, source_dir):
-    fact = load(spark, source_dir, "seed_fact_patient_flow", FACT)
-    new_rows = gold.new_fact_rows(valid_admissions(spark, source_dir),
-                                  scd2_merge(spark, source_dir),
-                                  insert_departments(spark, source_dir),
-                                  upsert_location(spark, source_dir), _now())
-    return gold.insert_facts(fact, new_rows)
+    return RunSteps(spark, source_dir).inserted_facts()
 
 
 def close_facts(spark, source_dir):
-    return gold.close_facts(insert_facts(spark, source_dir), match_discharges(spark, source_dir),
-                            _now())
+    return RunSteps(spark, source_dir).closed_facts()
 
 
 def advance_high_water(spark, source_dir):
-    return gold.advance_high_water(load(spark, source_dir, "seed_control", CONTROL),
-                                   _batch(spark, source_dir))
+    return RunSteps(spark, source_dir).control()
 
 
 # ---------------------------------------------------------------- whole gold runs
