@@ -3,9 +3,6 @@
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from tests.support import assert_same, data_root, duck
 from wardflow.plans import silver_sql
 from wardflow.schemas import TOPIC_RECORD

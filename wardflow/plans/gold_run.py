@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.plans import gold
-from wardflow.schemas import FACT, GOLD_TABLES, SILVER
+from wardflow.schemas import GOLD_TABLES, SILVER
 from wardflow.session import use_utc
 from wardflow.sources.tables import read_or_empty, read_table, table_exists, write_table
 
