@@ -93,3 +93,19 @@ def test_streaming_frame_is_accepted(spark, workdir):
     records(spark, [event()]).write.parquet(f"{workdir}/in")
     stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{workdir}/in")
     assert silver.clean_records(stream, F.current_timestamp()).isStreaming
+
+
+def test_text_field_of_another_json_type_is_null(spark):
+    # Made-up payloads with a number, a boolean and an object in text fields.
+    rows = clean(spark, [
+        {"patient_id": 5, "bed_id": "B1", "activity_type": "Admission"},
+        {"patient_id": "q", "gender": True, "department": {"x": 1}, "bed_id": ["B"], "activity_type": 1},
+        {"patient_id": "r", "patient_id ": "ignored", "hospital_id": "7", "age": 40.5},
+    ])
+    got = {(r.patient_id, r.gender, r.department, r.bed_id, r.activity_type, r.age, r.hospital_id)
+           for r in rows}
+    assert (None, "Unknown", None, "B1", "Admission", None, None) in got
+    assert ("q", "Unknown", None, None, None, None, None) in got
+    assert ("r", "Unknown", None, None, None, None, None) in got
+    quarantined = silver.unparseable_records(records(spark, [{"patient_id": 5}, {"patient_id": "ok"}]))
+    assert [r.offset for r in quarantined.collect()] == [0]

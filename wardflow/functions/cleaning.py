@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from wardflow.schemas import EVENT_JSON, SILVER
 
@@ -33,8 +33,24 @@ def parse_events(df: DataFrame, column: str = "raw_json", schema: StructType = E
     # Parse once into a struct, then expand it in a second projection.
     # Extracting fields from the from_json call directly would let the
     # optimizer split it into one single-field parse per field.
-    parsed = df.select(*keep, F.from_json(F.col(column), schema).alias("_event"))
-    return parsed.select(*keep, *[F.col(f"_event.{f.name}").alias(f.name) for f in schema.fields])
+    parsed = df.select(*keep, F.from_json(F.col(column), variant_text_schema(schema)).alias("_event"))
+    return parsed.select(*keep, *[typed_field(f"_event.{f.name}", f.dataType).alias(f.name)
+                                  for f in schema.fields])
+
+
+def variant_text_schema(schema: StructType) -> StructType:
+    """The parse schema: text fields are read as VARIANT so their JSON type can
+    be checked (from_json alone would turn a number into text)."""
+    return StructType([StructField(f.name, VariantType() if isinstance(f.dataType, StringType)
+                                   else f.dataType, True) for f in schema.fields])
+
+
+def typed_field(path: str, data_type) -> Column:
+    """A parsed field; a text field holding another JSON type becomes null."""
+    if isinstance(data_type, StringType):
+        v = F.col(path)
+        return F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
+    return F.col(path)
 
 
 def parse_event_time(df: DataFrame, column: str = "activity_time") -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wardflow.functions import cleaning
 from wardflow.operators.select import first_by
@@ -68,8 +69,9 @@ def clean_records(records: DataFrame, clock: Column | dt.datetime | str) -> Data
 def unparseable_records(records: DataFrame) -> DataFrame:
     """Records whose payload is not a JSON object with a string patient_id."""
     df = cleaning.decode_payload(records)
-    pid = F.from_json(F.col("raw_json"), "patient_id string")["patient_id"]
-    return df.filter(pid.isNull()).select("partition", "offset", "timestamp", "raw_json")
+    parsed = df.withColumn("_p", F.from_json(F.col("raw_json"), "patient_id variant"))
+    pid = cleaning.typed_field("_p.patient_id", StringType())
+    return parsed.filter(pid.isNull()).select("partition", "offset", "timestamp", "raw_json")
 
 
 def quality_flag_summary(silver: DataFrame, clock: Column | dt.datetime | str) -> DataFrame:
