@@ -76,6 +76,7 @@ def unparseable_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_flag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rows and quality flags per hospital."""
     return silver.quality_flag_summary(silver_frame(spark, source_dir), CLEANING_CLOCK)
 
 
@@ -168,62 +169,77 @@ class RunSteps:
 
 
 def read_increment(spark, source_dir):
+    """Silver rows after the stored high-water mark: the batch of one gold run."""
     return RunSteps(spark, source_dir).batch()
 
 
 def scd2_merge(spark, source_dir):
+    """The patient dimension after applying the batch as type-2 versions."""
     return RunSteps(spark, source_dir).dim_patient()
 
 
 def insert_departments(spark, source_dir):
+    """The department dimension with the batch's unseen (department, hospital) pairs."""
     return RunSteps(spark, source_dir).dim_department()
 
 
 def valid_admissions(spark, source_dir):
+    """Admissions whose patient has no open stay and whose bed is free before the batch."""
     return RunSteps(spark, source_dir).valid()
 
 
 def rejected_admissions(spark, source_dir):
+    """Admissions the run rejects, with the reason."""
     return RunSteps(spark, source_dir).rejected()
 
 
 def open_sessions_insert(spark, source_dir):
+    """Open stays with the valid admissions added, before discharges."""
     return RunSteps(spark, source_dir).opened()
 
 
 def occupy_beds(spark, source_dir):
+    """Bed occupations with the valid admissions added, before discharges."""
     return RunSteps(spark, source_dir).occupied()
 
 
 def upsert_location(spark, source_dir):
+    """Latest department and hospital per patient after the batch."""
     return RunSteps(spark, source_dir).location()
 
 
 def match_discharges(spark, source_dir):
+    """Open stays paired with their earliest discharge in the batch."""
     return RunSteps(spark, source_dir).matches()
 
 
 def orphan_discharges(spark, source_dir):
+    """Discharges that close no stay, with the reason."""
     return RunSteps(spark, source_dir).orphans()
 
 
 def close_sessions(spark, source_dir):
+    """Open stays after the batch's discharges."""
     return RunSteps(spark, source_dir).open_sessions()
 
 
 def release_beds(spark, source_dir):
+    """Bed occupations after the batch's discharges."""
     return RunSteps(spark, source_dir).bed_state()
 
 
 def insert_facts(spark, source_dir):
+    """The fact table with one open fact per newly accepted stay."""
     return RunSteps(spark, source_dir).inserted_facts()
 
 
 def close_facts(spark, source_dir):
+    """The fact table after the batch's admissions and discharges."""
     return RunSteps(spark, source_dir).closed_facts()
 
 
 def advance_high_water(spark, source_dir):
+    """The control table with the new high-water mark."""
     return RunSteps(spark, source_dir).control()
 
 
@@ -319,6 +335,7 @@ def _star(spark, source_dir):
 
 
 def register_star_tables_job(spark, source_dir):
+    """Register the dimensions and facts as SQL tables; returns the fact table."""
     frames = register_star_tables(spark, {
         "dim_patient": _path(source_dir, "seed_dim_patient"),
         "dim_department": _path(source_dir, "seed_dim_department"),
@@ -328,62 +345,75 @@ def register_star_tables_job(spark, source_dir):
 
 
 def register_kpi_views_job(spark, source_dir):
+    """Register the seven KPI views; returns each view's row count."""
     register_star_tables_job(spark, source_dir)
     return kpis.register_kpi_views(spark)
 
 
 def bed_occupancy(spark, source_dir):
+    """Occupancy percentage per gender over beds ever used."""
     f, p, _ = _star(spark, source_dir)
     return kpis.bed_occupancy(f, p)
 
 
 def bed_turnover_rate(spark, source_dir):
+    """Stays per bed used, per gender."""
     f, p, _ = _star(spark, source_dir)
     return kpis.bed_turnover_rate(f, p)
 
 
 def bed_turnover_rate_approx(spark, source_dir):
+    """Approximate stays per bed used, per gender."""
     f, p, _ = _star(spark, source_dir)
     return kpis.bed_turnover_rate_approx(f, p)
 
 
 def patient_demographics(spark, source_dir):
+    """Patients currently admitted per gender."""
     f, p, _ = _star(spark, source_dir)
     return kpis.patient_demographics(f, p)
 
 
 def avg_treatment_duration(spark, source_dir):
+    """Mean hours of closed stays per department and gender."""
     return kpis.avg_treatment_duration(*_star(spark, source_dir))
 
 
 def avg_treatment_duration_history(spark, source_dir):
+    """Mean closed-stay hours per department and gender, every patient version."""
     return kpis.avg_treatment_duration(*_star(spark, source_dir), history=True)
 
 
 def patient_volume_trend(spark, source_dir):
+    """Stays per admission day and gender."""
     f, p, _ = _star(spark, source_dir)
     return kpis.patient_volume_trend(f, p)
 
 
 def patient_volume_trend_history(spark, source_dir):
+    """Stays per admission day and gender, every patient version."""
     f, p, _ = _star(spark, source_dir)
     return kpis.patient_volume_trend(f, p, history=True)
 
 
 def patient_volume_trend_approx(spark, source_dir):
+    """Approximate stays per admission day and gender."""
     f, p, _ = _star(spark, source_dir)
     return kpis.patient_volume_trend_approx(f, p)
 
 
 def department_inflow(spark, source_dir):
+    """Stays currently open per department and gender."""
     return kpis.department_inflow(*_star(spark, source_dir))
 
 
 def overstay_patients(spark, source_dir):
+    """Patient versions with a closed stay over 50 hours, per department and gender."""
     return kpis.overstay_patients(*_star(spark, source_dir))
 
 
 def overstay_patients_history(spark, source_dir):
+    """Overstays over 50 hours per department and gender, every patient version."""
     return kpis.overstay_patients(*_star(spark, source_dir), history=True)
 
 
@@ -399,15 +429,18 @@ def readmissions(spark, source_dir):
 
 
 def table_counts(spark, source_dir):
+    """Row counts of the two dimensions and the fact table."""
     f, p, d = _star(spark, source_dir)
     return kpis.table_counts(p, d, f)
 
 
 def preview_tables(spark, source_dir):
+    """The ten facts with the smallest keys."""
     return kpis.preview(load(spark, source_dir, "seed_fact_patient_flow", FACT), ["fact_key"])
 
 
 def star_consistency_check(spark, source_dir):
+    """Violations of the star and state invariants."""
     return quality.star_consistency_check(
         load(spark, source_dir, "seed_dim_patient", DIM_PATIENT),
         load(spark, source_dir, "seed_fact_patient_flow", FACT),
@@ -416,6 +449,7 @@ def star_consistency_check(spark, source_dir):
 
 
 def patient_versions_as_of(spark, source_dir):
+    """Each patient's dimension version valid at the lookup instant."""
     return quality.patient_versions_as_of(load(spark, source_dir, "seed_dim_patient", DIM_PATIENT),
                                           gold.ts_literal(AS_OF))
 
@@ -432,7 +466,7 @@ def encode_events(spark, source_dir):
 
 
 def inject_faults(spark, source_dir):
-    """Clean silver events with the six simulator faults and repeats."""
+    """Clean silver events with the six feed faults and repeats."""
     from wardflow.plans import replay
     return replay.inject_faults(replay.clean_events_numbered(silver_frame(spark, source_dir)))
 
@@ -440,19 +474,23 @@ def inject_faults(spark, source_dir):
 # ---------------------------------------------------------------- capacity
 
 def bed_inventory(spark, source_dir):
+    """One row per physical bed of the ward capacity."""
     return capacity.bed_inventory(load(spark, source_dir, "ward_capacity", WARD_CAPACITY))
 
 
 def free_beds(spark, source_dir):
+    """Inventory beds nobody occupies."""
     return capacity.free_beds(bed_inventory(spark, source_dir),
                               load(spark, source_dir, "seed_bed_state", BED_STATE))
 
 
 def occupancy_by_department(spark, source_dir):
+    """Occupied beds over capacity per hospital and department."""
     return capacity.occupancy_by_department(load(spark, source_dir, "ward_capacity", WARD_CAPACITY),
                                             load(spark, source_dir, "seed_bed_state", BED_STATE))
 
 
 def stays_in_event_order(spark, source_dir):
+    """Stays per bed rebuilt strictly in event order."""
     return capacity.stays_in_event_order(silver_frame(spark, source_dir),
                                          load(spark, source_dir, "seed_bed_state", BED_STATE))
