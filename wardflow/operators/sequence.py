@@ -10,8 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+# The numbering function runs in Python workers; ship this module's code
+# with it so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows per bucket of the two-level look-back.
 LOOKBACK_BUCKET = 1 << 16
@@ -21,30 +30,43 @@ def number_rows(df: DataFrame, order: Sequence[Column], id_col: str = "id",
                 partitions: int | None = None) -> DataFrame:
     """Add ``id`` = 0, 1, 2, ... following ``order`` (ascending, nulls first).
 
-    Rows are range-partitioned and sorted; each task numbers its rows and
-    adds the count of rows in earlier partitions (one row per partition, a
-    table bounded by the partition count).  The sorted data is checkpointed
-    to the cluster's checkpoint folder so both passes see the same partitions.
+    Rows are range-partitioned and sorted within partitions, then
+    checkpointed to the cluster's checkpoint folder so that the two passes
+    below see the same partitions in the same order.  The first pass counts
+    rows per partition (one row per partition, a table bounded by the
+    partition count); the second numbers each partition's rows in order,
+    starting after the rows of all earlier partitions, without another
+    shuffle.
     """
     spark = df.sparkSession
     from wardflow.session import checkpoint_root
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(f"_k{i}") for i in range(len(order))]
+    keys = [F.col(f"_k{i}").asc_nulls_first() for i in range(len(order))]
     keyed = df.select("*", *[o.alias(f"_k{i}") for i, o in enumerate(order)])
-    ranged = (keyed.repartitionByRange(n, *[k.asc_nulls_first() for k in keys])
-              .sortWithinPartitions(*[k.asc_nulls_first() for k in keys])
+    ranged = (keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
+              .drop(*[f"_k{i}" for i in range(len(order))])
               .checkpoint(eager=True))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")
-                                                      .rowsBetween(Window.unboundedPreceding, -1)))
-                           .alias("_off"))
-    local = Window.partitionBy("_part").orderBy(*[k.asc_nulls_first() for k in keys])
-    numbered = (ranged.withColumn("_local", F.row_number().over(local) - 1)
-                .join(F.broadcast(offsets), "_part")
-                .withColumn(id_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")))
-    return numbered.drop("_part", "_local", "_off", *[f"_k{i}" for i in range(len(order))])
+    sizes = {r[0]: r[1] for r in ranged.groupBy("_part").count().collect()}
+    offsets, total = {}, 0
+    for part in sorted(sizes):
+        offsets[part] = total
+        total += sizes[part]
+    out_schema = StructType(ranged.schema.fields + [StructField(id_col, LongType(), False)])
+
+    def number(batches):
+        seen = 0
+        for pdf in batches:
+            if len(pdf):
+                start = offsets[int(pdf["_part"].iloc[0])] + seen
+                pdf[id_col] = np.arange(start, start + len(pdf), dtype="int64")
+                seen += len(pdf)
+            else:
+                pdf[id_col] = np.array([], dtype="int64")
+            yield pdf
+
+    return ranged.mapInPandas(number, out_schema).drop("_part")
 
 
 def previous_matching(df: DataFrame, group: Sequence[str], order_col: str, eligible: Column,
