@@ -258,3 +258,35 @@ def _from_empty(sql: str) -> str:
 
 
 INITIAL_LOAD_FACTS_SQL = _from_empty(CLOSE_FACTS_SQL)
+
+# Gold tables and the seed tables that hold their state before a run.
+STATE_TABLES = {
+    "dim_patient": "seed_dim_patient",
+    "dim_department": "seed_dim_department",
+    "fact_patient_flow": "seed_fact_patient_flow",
+    "open_sessions": "seed_open_sessions",
+    "bed_state": "seed_bed_state",
+    "patient_department_state": "seed_patient_location",
+    "control": "seed_control",
+}
+
+
+def run_sql(now_sql: str = NOW_SQL, now_text: str = NOW_TEXT, cut_sql: str | None = None) -> dict[str, str]:
+    """SQL of every gold table after one run with clock ``now`` whose batch
+    also stops at ``cut`` (a daily run), plus the batch itself."""
+    def adapt(sql: str) -> str:
+        sql = sql.replace(NOW_SQL, now_sql).replace(NOW_TEXT, now_text)
+        if cut_sql:
+            sql = sql.replace("WHERE silver.activity_time > mark.m AND",
+                              f"WHERE silver.activity_time > mark.m AND silver.activity_time <= {cut_sql} AND")
+        return sql
+    return {
+        "batch": adapt(READ_INCREMENT_SQL),
+        "dim_patient": adapt(SCD2_MERGE_SQL),
+        "dim_department": adapt(INSERT_DEPARTMENTS_SQL),
+        "fact_patient_flow": adapt(CLOSE_FACTS_SQL),
+        "open_sessions": adapt(CLOSE_SESSIONS_SQL),
+        "bed_state": adapt(RELEASE_BEDS_SQL),
+        "patient_department_state": adapt(UPSERT_LOCATION_SQL),
+        "control": adapt(ADVANCE_HIGH_WATER_SQL),
+    }
