@@ -27,3 +27,26 @@ def test_turnover_within_ten_percent(spark, folder):
         assert (v is None) == (approx[k] is None)
         if v is not None:
             assert abs(approx[k] - v) <= 0.10 * v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stay_percentiles_rank_error(spark, folder):
+    from collections import defaultdict
+    from bisect import bisect_left, bisect_right
+    from wardflow.plans.kpis import PERCENTILE_ACCURACY
+    path = os.path.join(data_root(), folder)
+    f, _, d = jobs._star(spark, path)
+    names = {r.surrogate_key: r.department for r in d.collect()}
+    values = defaultdict(list)
+    for r in f.filter("length_of_stay_hours is not null").collect():
+        values[names.get(r.department_sk)].append(r.length_of_stay_hours)
+    got = {r.department: r for r in jobs.length_of_stay_percentiles(spark, path).collect()}
+    assert set(got) == set(values)
+    for dep, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        assert got[dep].closed_stays == n
+        for p, v in ((0.5, got[dep].median_hours), (0.9, got[dep].p90_hours)):
+            lo, hi = bisect_left(xs, v) / n, bisect_right(xs, v) / n
+            slack = 1 / PERCENTILE_ACCURACY + 1 / n
+            assert lo - slack <= p <= hi + slack, (dep, p, v, lo, hi)

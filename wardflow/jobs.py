@@ -428,6 +428,12 @@ def readmissions(spark, source_dir):
     return kpis.readmissions(*_star(spark, source_dir))
 
 
+def length_of_stay_percentiles(spark, source_dir):
+    """Median and 90th percentile of closed-stay hours per department."""
+    f, _, d = _star(spark, source_dir)
+    return kpis.length_of_stay_percentiles(f, d)
+
+
 def table_counts(spark, source_dir):
     """Row counts of the two dimensions and the fact table."""
     f, p, d = _star(spark, source_dir)

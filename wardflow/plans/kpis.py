@@ -199,3 +199,25 @@ def readmissions(fact: DataFrame, dim_patient: DataFrame, dim_department: DataFr
         F.count(F.lit(1)).alias("index_stays"),
         F.count(F.when(within, F.lit(1))).alias("readmissions"),
         (F.count(F.when(within, F.lit(1))) / F.count(F.lit(1))).alias("readmission_rate"))
+
+
+# Percentile sketch accuracy: rank error at most 1/ACCURACY of a group's stays.
+PERCENTILE_ACCURACY = 10_000
+
+
+def length_of_stay_percentiles(fact: DataFrame, dim_department: DataFrame,
+                               accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Median and 90th percentile of closed-stay hours per department name.
+
+    ``percentile_approx`` keeps a bounded sketch per group, so a department
+    holding a large share of the facts never gathers its values in one task.
+    Facts whose department key is unknown group under a null department.
+    """
+    closed = fact.filter(F.col("length_of_stay_hours").isNotNull())
+    d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
+    j = closed.join(bounded_broadcast(d), closed["department_sk"] == d["_dsk"], "left")
+    q = F.percentile_approx("length_of_stay_hours", [0.5, 0.9], accuracy)
+    return (j.groupBy("department")
+            .agg(F.count(F.lit(1)).alias("closed_stays"), q.alias("_q"))
+            .select("department", "closed_stays", F.col("_q")[0].alias("median_hours"),
+                    F.col("_q")[1].alias("p90_hours")))
