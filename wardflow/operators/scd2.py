@@ -30,12 +30,17 @@ def scd2_merge(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[
     changed = inc.join(cur, (inc[key] == cur[key]) & inc["_hash"].eqNullSafe(cur["_hash"]),
                        "left_anti")
     changed_keys = changed.select(F.col(key).alias("_changed_key")).distinct()
-    flagged = dim.join(changed_keys, dim[key] == changed_keys["_changed_key"], "left")
-    expire = F.col("is_current") & F.col("_changed_key").isNotNull()
-    kept = flagged.select(
+    # Only current rows can expire: older versions pass through without
+    # joining, so the shuffle covers current members, not all history.
+    is_cur = F.coalesce(F.col("is_current"), F.lit(False))
+    history = dim.filter(~is_cur)
+    current = dim.filter(is_cur)
+    flagged = current.join(changed_keys, current[key] == changed_keys["_changed_key"], "left")
+    expire = F.col("_changed_key").isNotNull()
+    kept = history.unionByName(flagged.select(
         *[F.when(expire, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_current"
           else F.when(expire, now).otherwise(F.col(c)).alias(c) if c == "effective_to"
-          else F.col(c) for c in dim.columns])
+          else F.col(c) for c in dim.columns]))
     versions = changed.select(
         key, *tracked,
         now.alias("effective_from"),
