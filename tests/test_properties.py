@@ -59,3 +59,25 @@ def test_one_day_replay_equals_incremental_run(spark, folder, after_run):
     start = jobs.REPLAY_START + dt.timedelta(days=60)
     replayed = jobs.gold_daily_replay(spark, folder, start=start, days=1)
     assert sorted(replayed.collect()) == sorted(after_run[0].facts().collect())
+
+
+def test_run_leaves_older_version_partitions_alone(spark, folder):
+    from wardflow.plans.gold_run import CURRENT_PART, VERSION_PARTITION
+    store = jobs.seeded_store(spark, folder, "partitions")
+    root = store.path("dim_patient").removeprefix("file:")
+
+    def files():
+        out = {}
+        for part in os.listdir(root):
+            if part.startswith(f"{VERSION_PARTITION}="):
+                out[part] = sorted(f for f in os.listdir(os.path.join(root, part)) if f.endswith(".parquet"))
+        return out
+
+    before = files()
+    run_gold(spark, store.root, jobs.written_silver(spark, folder), jobs.RUN_CLOCK)
+    after = files()
+    touched = {f"{VERSION_PARTITION}={CURRENT_PART}", f"{VERSION_PARTITION}=expired-2025-05"}
+    older = [p for p in before if p not in touched]
+    assert older, before
+    assert all(after[p] == before[p] for p in older)
+    assert after[f"{VERSION_PARTITION}={CURRENT_PART}"] != before[f"{VERSION_PARTITION}={CURRENT_PART}"]

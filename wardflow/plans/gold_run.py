@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.plans import gold
 from wardflow.schemas import GOLD_TABLES, SILVER
@@ -27,6 +28,23 @@ from wardflow.sources.tables import read_or_empty, read_table, table_exists, wri
 PUBLISH_ORDER = ["dim_patient", "dim_department", "open_sessions", "bed_state",
                  "patient_department_state", "fact_patient_flow", "control"]
 FACT_PARTITION = "admission_date"
+# Patient versions are stored in a "current" partition and one partition per
+# month in which versions expired; a run touches only the current partition
+# and the month of its clock.
+VERSION_PARTITION = "version_part"
+CURRENT_PART = "current"
+
+
+def version_part(df: DataFrame) -> Column:
+    """Storage partition of a patient version row."""
+    return (F.when(F.coalesce(F.col("is_current"), F.lit(False)), F.lit(CURRENT_PART))
+            .otherwise(F.concat(F.lit("expired-"),
+                                F.coalesce(F.date_format("effective_to", "yyyy-MM"), F.lit("none")))))
+
+
+def expired_part(now: Column, spark: SparkSession) -> str:
+    """Partition that versions expired at ``now`` land in (a control value)."""
+    return "expired-" + spark.range(1).select(F.date_format(now, "yyyy-MM")).first()[0]
 STAGE_DIR = "_stage"
 # Independent table writes of one run are submitted as concurrent Spark jobs.
 WRITE_THREADS = 8
@@ -60,10 +78,22 @@ class GoldStore:
     def facts(self) -> DataFrame:
         return self.read("fact_patient_flow")
 
+    def read_versions(self, parts: list[str]) -> DataFrame:
+        """Patient versions of the given storage partitions only (pruned at the scan)."""
+        path = self.path("dim_patient")
+        if not table_exists(self.spark, path, self.fmt):
+            return self.read("dim_patient")
+        schema = StructType(GOLD_TABLES["dim_patient"].fields + [StructField(VERSION_PARTITION, StringType())])
+        df = self.spark.read.schema(schema).format(self.fmt).load(path)
+        return df.filter(F.col(VERSION_PARTITION).isin(parts)).select(*GOLD_TABLES["dim_patient"].fieldNames())
+
     def write(self, name: str, df: DataFrame) -> None:
-        """Overwrite a table; the fact table only in the partitions written."""
+        """Overwrite a table; partitioned tables only in the partitions written."""
         if name == "fact_patient_flow":
             write_table(df, self.path(name), self.fmt, "overwrite", [FACT_PARTITION])
+        elif name == "dim_patient":
+            write_table(df.withColumn(VERSION_PARTITION, version_part(df)), self.path(name), self.fmt,
+                        "overwrite", [VERSION_PARTITION])
         else:
             write_table(df, self.path(name), self.fmt, "overwrite")
 
@@ -89,6 +119,8 @@ def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> di
     def write(item):
         name, df = item
         parts = [FACT_PARTITION] if name == "fact_patient_flow" else None
+        if name == "dim_patient":
+            df, parts = df.withColumn(VERSION_PARTITION, version_part(df)), [VERSION_PARTITION]
         write_table(df, _stage_path(stage, name), store.fmt, "overwrite", parts)
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
         list(pool.map(write, frames.items()))
@@ -113,13 +145,17 @@ def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
     opened = gold.open_sessions_insert(state["open_sessions"], valid)
     matches = gold.match_discharges(batch, opened).persist()
     upsert = gold.upsert_location_newer if newer_location else gold.upsert_location
+    month_part = expired_part(now, store.spark)
     with ThreadPoolExecutor(1) as side:
         # Only the admission dates with a new or closed stay are rewritten.
         # The list is a control value bounded by the days the batch spans;
         # it is collected while the first outputs are staged.
         touched = side.submit(lambda: [r[0] for r in gold.touched_dates(valid, matches).collect()])
         staged = _stage_all(store, stage, {
-            "dim_patient": gold.merge_patients(state["dim_patient"], batch, now),
+            # Current versions and this month's expired ones: the only
+            # partitions the merge can change; older history is not read.
+            "dim_patient": gold.merge_patients(
+                store.read_versions([CURRENT_PART, month_part]), batch, now),
             "dim_department": gold.insert_departments(state["dim_department"], batch),
             "open_sessions": gold.close_sessions(opened, matches),
             "bed_state": gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
