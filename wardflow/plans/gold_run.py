@@ -42,8 +42,11 @@ def version_part(df: DataFrame) -> Column:
                                 F.coalesce(F.date_format("effective_to", "yyyy-MM"), F.lit("none")))))
 
 
-def expired_part(now: Column, spark: SparkSession) -> str:
+def expired_part(now: dt.datetime | Column, spark: SparkSession) -> str:
     """Partition that versions expired at ``now`` land in (a control value)."""
+    if isinstance(now, dt.datetime):
+        utc = now if now.tzinfo is None else now.astimezone(dt.timezone.utc)
+        return f"expired-{utc:%Y-%m}"
     return "expired-" + spark.range(1).select(F.date_format(now, "yyyy-MM")).first()[0]
 STAGE_DIR = "_stage"
 # Independent table writes of one run are submitted as concurrent Spark jobs.
@@ -130,7 +133,7 @@ def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> di
 
 def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
                       batch: DataFrame, now: Column, newer_location: bool = False,
-                      pipeline: str = gold.PIPELINE) -> None:
+                      pipeline: str = gold.PIPELINE, month_part: str | None = None) -> None:
     """Compute every output of the run from ``state`` and write it to ``stage``.
 
     The batch, the judged admissions and the matched discharges feed several
@@ -145,7 +148,7 @@ def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
     opened = gold.open_sessions_insert(state["open_sessions"], valid)
     matches = gold.match_discharges(batch, opened).persist()
     upsert = gold.upsert_location_newer if newer_location else gold.upsert_location
-    month_part = expired_part(now, store.spark)
+    month_part = month_part or expired_part(now, store.spark)
     with ThreadPoolExecutor(1) as side:
         # Only the admission dates with a new or closed stay are rewritten.
         # The list is a control value bounded by the days the batch spans;
@@ -232,5 +235,6 @@ def run_gold(spark: SparkSession, root: str, silver: DataFrame,
     if batch.count() == 0:
         batch.unpersist()
         return RunResult("empty", run_id)
-    compute_and_stage(store, stage, state, batch, now_col, newer_location, pipeline)
+    compute_and_stage(store, stage, state, batch, now_col, newer_location, pipeline,
+                      expired_part(now, spark))
     return RunResult("published", run_id, publish(store, stage, stop_after))
