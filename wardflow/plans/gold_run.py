@@ -95,8 +95,8 @@ class GoldStore:
         if name == "fact_patient_flow":
             write_table(df, self.path(name), self.fmt, "overwrite", [FACT_PARTITION])
         elif name == "dim_patient":
-            write_table(df.withColumn(VERSION_PARTITION, version_part(df)), self.path(name), self.fmt,
-                        "overwrite", [VERSION_PARTITION])
+            tagged = df.withColumn(VERSION_PARTITION, version_part(df)).hint("rebalance", VERSION_PARTITION)
+            write_table(tagged, self.path(name), self.fmt, "overwrite", [VERSION_PARTITION])
         else:
             write_table(df, self.path(name), self.fmt, "overwrite")
 
@@ -107,7 +107,7 @@ def seed_store(spark: SparkSession, store: GoldStore, seeds: dict[str, DataFrame
         name, df = item
         df = df.select(*GOLD_TABLES[name].fieldNames())
         if name == "fact_patient_flow":
-            df = df.repartition(FACT_PARTITION)
+            df = df.hint("rebalance", FACT_PARTITION)
         store.write(name, df)
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
         list(pool.map(put, seeds.items()))
@@ -123,7 +123,8 @@ def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> di
         name, df = item
         parts = [FACT_PARTITION] if name == "fact_patient_flow" else None
         if name == "dim_patient":
-            df, parts = df.withColumn(VERSION_PARTITION, version_part(df)), [VERSION_PARTITION]
+            df = df.withColumn(VERSION_PARTITION, version_part(df)).hint("rebalance", VERSION_PARTITION)
+            parts = [VERSION_PARTITION]
         write_table(df, _stage_path(stage, name), store.fmt, "overwrite", parts)
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
         list(pool.map(write, frames.items()))
@@ -171,7 +172,7 @@ def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
     facts = gold.close_facts(gold.insert_facts(base, new_rows), matches, now)
     tail = {"control": gold.advance_high_water(state["control"], batch, pipeline)}
     if dates:
-        tail["fact_patient_flow"] = facts.repartition(FACT_PARTITION)
+        tail["fact_patient_flow"] = facts.hint("rebalance", FACT_PARTITION)
     _stage_all(store, stage, tail)
     store.spark.createDataFrame([(len(dates),)], "touched_dates int").write.mode("overwrite") \
         .format(store.fmt).save(f"{stage}/{COMPLETE}")

@@ -66,12 +66,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet",
                       mode: str = "overwrite") -> None:
-    """Write rows partitioned by ``column``, one set of files per value.
+    """Write rows partitioned by ``column``.
 
-    The repartition on the partition column keeps each value's rows in one
-    task so a partition is written as few files; AQE splits large ones.
+    The rebalance hint groups each value's rows into few tasks so a partition
+    is written as few files, and lets AQE split a value that is too large for
+    one task and merge small ones.
     """
-    write_table(df.repartition(column), path, fmt, mode, [column])
+    write_table(df.hint("rebalance", column), path, fmt, mode, [column])
 
 
 # SQL name and declared schema of each served table.
