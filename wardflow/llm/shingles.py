@@ -16,7 +16,7 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEPS = np.random.default_rng(8).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -60,7 +60,7 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and per text the index of its first word. `spaces` tells which bytes separate words."""
     inside = np.zeros(len(data) + 1, bool)
     np.logical_not(spaces[data], out=inside[:-1])
@@ -76,14 +76,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = _SPAC
     return begin, np.flatnonzero(ends), np.searchsorted(begin, offsets)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = _SPACES) -> Words:
-    """Hash each word of the texts that `offsets` cut out of `data`."""
-    begin, end, first = word_spans(data, offsets, spaces)
+def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the bytes from each begin to each end."""
     n = len(data) + 1
     up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
     total = np.zeros(n, np.uint64)
     np.cumsum(_CODES[data] * up[: n - 1], out=total[1:])
-    return Words(mix((total[end] - total[begin]) * down[begin]), first)
+    return mix((total[end] - total[begin]) * down[begin])
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES) -> Words:
+    """Hash each word of the texts that `offsets` cut out of `data`."""
+    begin, end, first = word_spans(data, offsets, spaces)
+    return Words(hash_spans(data, begin, end), first)
 
 
 def shingle(words: Words, size: int = SHINGLE_WORDS) -> Words:
