@@ -3,7 +3,8 @@
 Texts with the same words are one node. A node's MinHash signature is cut into TREES paths; sorted, the paths
 of a tree form a prefix trie. First every node is compared with its neighbour in each trie, with which it shares the
 longest prefix, and with the head of its bucket. Then matched prefixes are shortened to the depth at which the target
-recall holds, and there all pairs that are not yet in one group are compared. Every comparison is exact, over
+recall holds. There, texts whose shingles are too much their own to be similar to any other are set aside, the rest are compared
+with the most central text of their bucket, and at last all pairs that are not yet in one group. Every comparison is exact, over
 the full shingle sets. Large groups of near copies so cost a few comparisons per text instead of all pairs.
 """
 
@@ -76,18 +77,56 @@ def _pairs(a: Column | str, b: Column | str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """The pairs of nodes whose shingle sets have at least the given Jaccard similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the wanted nodes: node, shingles."""
     sources = written(nodes.join(wanted, "node").select(F.col("doc_id").alias("source_id")), "near-sources")
     texts = docs.join(sources, docs["doc_id"] == F.col("source_id"), "left_semi").select("text")
-    sets = written(texts.mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>"), "near-sets")
+    return written(texts.mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>").join(wanted, "node", "left_semi"), "near-sets")
+
+
+def _similar(sets: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The pairs of nodes whose shingle sets have at least the given Jaccard similarity."""
     left, right = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"of_{n}")) for n in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     both = pairs.join(right, "b").join(left, "a")
     return both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total")).where(F.col("common") >= least * (F.col("total") - F.col("common"))).select("a", "b").distinct()
 
 
+def _mixed(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets that hold several groups: bucket, node, component and the other columns of `shared`."""
+    bucket = Window.partitionBy("bucket")
+    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return written(placed.withColumn("mixed", F.min("component").over(bucket) != F.max("component").over(bucket)).where("mixed").drop("mixed"), "near-mixed")
+
+
+def _linkable(mixed: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Drop nodes that can't be similar to any other in their bucket, and add size and found: how many shingles a node has, and how many of them some other node has.
+
+    Two sets of x and y shingles need least / (1 + least) * (x + y) in common, and no fewer than least * x. Texts with many edits of their own don't have as many that occur elsewhere.
+    """
+    runs = sets.join(mixed.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    known = runs.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("only"))
+    alone = known.where("n = 1").groupBy(F.col("only").alias("node")).agg(F.count("*").alias("own"))
+    sizes = sets.select("node", F.size("shingles").alias("size")).join(alone, "node", "left").select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("found"))
+    placed = mixed.join(sizes.dropDuplicates(["node"]), "node").withColumn("smallest", F.min("size").over(Window.partitionBy("bucket")))
+    needed = F.greatest(least * F.col("size"), least / (1 + least) * (F.col("size") + F.col("smallest")))
+    return written(placed.where(F.col("found") >= needed - 1e-6).select("bucket", "node", "size", "found"), "near-linkable")
+
+
+def _across(mixed: DataFrame, least: float) -> DataFrame:
+    """The pairs of nodes in one bucket but different groups that have enough shingles in common with any others."""
+    mixed = mixed.withColumn("places", F.collect_set("bucket").over(Window.partitionBy("node")))
+    present = mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    # the smaller group is expanded first
+    apart = present.alias("l").join(present.alias("r"), "bucket").where("struct(l.n, l.component) < struct(r.n, r.component)").select("bucket", F.col("l.component").alias("component"), F.col("r.component").alias("c2"))
+    left = mixed.select("bucket", "component", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("found").alias("found_x"), F.col("places").alias("places_x"))
+    right = mixed.select(F.col("bucket").alias("in"), F.col("component").alias("of"), F.col("node").alias("y"), F.col("size").alias("size_y"), F.col("found").alias("found_y"), F.col("places").alias("places_y"))
+    enough = F.least("found_x", "found_y") >= least / (1 + least) * (F.col("size_x") + F.col("size_y")) - 1e-6
+    once = F.array_min(F.array_intersect("places_x", "places_y")) == F.col("bucket")
+    across = apart.join(left, ["bucket", "component"]).join(right, (F.col("bucket") == F.col("in")) & (F.col("c2") == F.col("of")) & enough & once)
+    return across.select(*_pairs("x", "y")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
     """One row per document: doc_id, text_hash, group_id (least doc_id of its near-duplicate group), copy_id (least doc_id with the same words) and n_links.
 
@@ -107,20 +146,20 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY, recall
     bucket = Window.partitionBy("bucket")
     ranked = paths.select("node", "bucket", F.lag("node").over(bucket.orderBy("path", "node")).alias("before"), F.min("node").over(bucket).alias("head"))
     shared = written(ranked.withColumn("several", F.max(F.col("before").isNotNull()).over(bucket)).where("several"), "near-buckets")
-    first = shared.select("node", F.explode(F.array("before", "head")).alias("other")).where("node != other").select(*_pairs("node", "other")).distinct()
-    first = written(first, "near-pairs")
-    links = written(_similar(texts, nodes, first, least), "near-links")
+    sets = _sets_of(texts, nodes, shared.select("node").distinct())
+    near = written(shared.select("node", F.explode(F.array("before", "head")).alias("other")).where("node != other").select(*_pairs("node", "other")).distinct(), "near-pairs")
+    links = written(_similar(sets, near, least), "near-links")
     groups = components(links)
 
-    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    split = written(placed.withColumn("mixed", F.min("component").over(bucket) != F.max("component").over(bucket)).where("mixed").select("bucket", "node", "component"), "near-split")
-    present = split.select("bucket", "component").distinct()
-    apart = present.alias("l").join(present.alias("r"), "bucket").where("l.component < r.component").select("bucket", F.col("l.component").alias("component"), F.col("r.component").alias("c2"))
-    across = apart.join(split.withColumnRenamed("node", "x"), ["bucket", "component"]).join(
-        split.select("bucket", F.col("component").alias("c2"), F.col("node").alias("y")), ["bucket", "c2"])
-    second = written(across.select(*_pairs("x", "y")).distinct().join(first, ["a", "b"], "left_anti"), "near-pairs")
-    links = written(links.unionByName(_similar(texts, nodes, second, least)), "near-links")
-    groups = components(links)
+    linkable = shared.select("bucket", "node")
+    central = F.max_by("node", F.struct(F.col("found") / F.col("size"), "node")).over(bucket)
+    compared = near
+    for across in (lambda mixed: mixed.withColumn("central", central).where("node != central").select(*_pairs("node", "central")).distinct(), lambda mixed: _across(mixed, least)):
+        # what only unlinkable texts share doesn't count any more in the second step
+        linkable = _linkable(_mixed(linkable.select("bucket", "node"), groups), sets, least)
+        pairs = written(across(_mixed(linkable, groups)).join(compared, ["a", "b"], "left_anti"), "near-pairs")
+        links = written(links.unionByName(_similar(sets, pairs, least)), "near-links")
+        groups, compared = components(links), compared.unionByName(pairs)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     members = sketches.join(nodes.select("node", F.col("doc_id").alias("copy_id")), "node", "left").join(groups.join(degree, "node"), "node", "left")
