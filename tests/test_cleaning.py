@@ -32,6 +32,20 @@ def clean(spark, payloads):
     return silver.clean_records(records(spark, payloads), CLOCK).orderBy("patient_id").collect()
 
 
+def test_only_one_whole_object_is_an_event(spark):
+    good = json.dumps(event(patient_id="a"))
+    # made-up broken payloads: trailing text, two objects, single quotes, no object
+    bad = [good + " x", good + good, good + ", " + good, good.replace('"', "'"), "[" + good + "]", "7", ""]
+    rows = records(spark, [good, *bad])
+    assert [r.patient_id for r in clean(spark, [good, *bad])] == [None, "a"]
+    assert silver.unparseable_records(rows).count() == len(bad)
+
+
+def test_incomplete_times_become_the_clock(spark):
+    rows = clean(spark, [event(patient_id=k, activity_time=v) for k, v in {"a": "10:30", "b": "2024", "c": "2024-01-02"}.items()])
+    assert {r.activity_time.replace(tzinfo=dt.timezone.utc) for r in rows} == {CLOCK}
+
+
 def test_gender_spellings(spark):
     cases = {"a": "m", "b": "MALE", "c": "f", "d": "Female", "e": None, "f": "", "g": "x", "h": " M"}
     rows = clean(spark, [event(patient_id=k, gender=v) for k, v in cases.items()])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from wardflow.schemas import EVENT_JSON, SILVER
 
@@ -15,6 +15,8 @@ FEMALE_SPELLINGS = ["F", "FEMALE"]
 UNKNOWN_GENDER = "Unknown"
 # Plausible age range; ages outside it are flagged, never changed.
 MIN_AGE, MAX_AGE = 1, 110
+# A bare time or year would be completed from the day the job runs.
+DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 
 
 def decode_payload(df: DataFrame, column: str = "value", out: str = "raw_json") -> DataFrame:
@@ -33,11 +35,23 @@ def parse_events(df: DataFrame, column: str = "raw_json", schema: StructType = E
     # Parse once into a struct, then expand it in a second projection.
     # Extracting fields from the from_json call directly would let the
     # optimizer split it into one single-field parse per field.
-    parsed = df.select(*keep, F.from_json(F.col(column), variant_text_schema(schema)).alias("_event"))
+    parsed = df.select(*keep, json_object(F.col(column), variant_text_schema(schema)).alias("_event"))
     return parsed.select(*keep, *[typed_field(f"_event.{f.name}", f.dataType).alias(f.name)
                                   for f in schema.fields])
 
 
+def json_object(text: Column, schema: StructType) -> Column:
+    """The fields of text that holds exactly one JSON object; null for any other text.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: trailing text or a second object then shows.
+    """
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema),
+                         {"allowSingleQuotes": "false"})
+    # A one-element filter keeps the parse a single expression.
+    return F.get(F.filter(F.array(inside), lambda x: F.size(x) == 1), F.lit(0))[0]
+
+
 def variant_text_schema(schema: StructType) -> StructType:
     """The parse schema: text fields are read as VARIANT so their JSON type can
     be checked (from_json alone would turn a number into text)."""
@@ -54,8 +68,8 @@ def typed_field(path: str, data_type) -> Column:
 
 
 def parse_event_time(df: DataFrame, column: str = "activity_time") -> DataFrame:
-    """ISO-8601 text to timestamp; unparseable text becomes null."""
-    return df.withColumn(column, F.try_to_timestamp(F.col(column)))
+    """ISO-8601 text to timestamp; text without a full date and a time becomes null."""
+    return df.withColumn(column, F.when(F.col(column).rlike(DATE_AND_TIME), F.try_to_timestamp(F.col(column))))
 
 
 def clamp_event_time(df: DataFrame, clock: Column, column: str = "activity_time") -> DataFrame:

@@ -21,7 +21,7 @@ from wardflow.schemas import (
     OPEN_SESSIONS, SEED_TABLES, SILVER, WARD_CAPACITY,
 )
 from wardflow.session import scratch_path, use_utc
-from wardflow.sources.tables import read_or_empty, read_table, register_star_tables, write_table
+from wardflow.sources.tables import read_table, register_star_tables, write_table
 from wardflow.sources.topic import read_landed_records
 
 UTC = dt.timezone.utc
@@ -40,9 +40,9 @@ def _path(source_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
-    """A table of the folder, typed; an absent table reads as empty."""
+    """A table of the folder, typed; an absent table is an error."""
     use_utc(spark)
-    return read_or_empty(spark, _path(source_dir, name), schema)
+    return read_table(spark, _path(source_dir, name), schema)
 
 
 def records(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,17 +16,10 @@ from wardflow.operators.scd2 import current_rows
 
 # Stays longer than this many hours are overstays.
 OVERSTAY_HOURS = 50.0
-# The department dimension is broadcast only up to this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
 # Relative standard deviation of the approximate distinct counts.
 APPROX_RSD = 0.01
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after checking the row count; otherwise a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def joined_facts(fact: DataFrame, dim_patient: DataFrame, history: bool = False) -> DataFrame:
     """Facts with the gender of their patient version; unmatched facts drop out."""
     dim = dim_patient if history else current_rows(dim_patient)
@@ -39,7 +32,7 @@ def joined_facts(fact: DataFrame, dim_patient: DataFrame, history: bool = False)
 def with_department(df: DataFrame, dim_department: DataFrame) -> DataFrame:
     """Add the department name through an inner join on department_sk."""
     d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
-    return df.join(bounded_broadcast(d), df["department_sk"] == d["_dsk"], "inner").drop("_dsk")
+    return df.join(d, df["department_sk"] == d["_dsk"], "inner").drop("_dsk")
 
 
 def _open() -> F.Column:
@@ -166,7 +159,7 @@ def daily_census(fact: DataFrame, dim_department: DataFrame, as_of: F.Column) ->
     days = spans.select("bed_id", "department_sk",
                         F.explode(F.sequence(F.col("admission_date"), last_day)).alias("census_date"))
     d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
-    j = days.join(bounded_broadcast(d), days["department_sk"] == d["_dsk"], "left")
+    j = days.join(d, days["department_sk"] == d["_dsk"], "left")
     return j.groupBy("census_date", "department").agg(
         F.count(F.lit(1)).alias("patients_in_bed"),
         F.count_distinct("bed_id").alias("beds_in_use"))
@@ -188,13 +181,20 @@ def readmissions(fact: DataFrame, dim_patient: DataFrame, dim_department: DataFr
     """
     versions = (dim_patient.select(F.col("surrogate_key").alias("_psk"), "patient_id").distinct())
     stays = fact.join(versions, fact["patient_sk"] == versions["_psk"], "inner")
-    w = Window.partitionBy("patient_id").orderBy("admission_time", "fact_key")
-    nxt = stays.withColumn("_next", F.lead("admission_time").over(w))
-    closed = nxt.filter(F.col("discharge_time").isNotNull())
-    within = (F.col("_next").isNotNull() & (F.col("_next") >= F.col("discharge_time"))
-              & (F.col("_next") <= F.col("discharge_time") + F.expr(f"INTERVAL {int(days)} DAYS")))
+    # Admissions and discharges of a patient in one time order: the next
+    # admission behind a discharge is its readmission, however stays overlap.
+    # A stay of no length is admitted before discharges of the same instant,
+    # so it is never its own readmission.
+    brief = F.coalesce(F.col("admission_time") == F.col("discharge_time"), F.lit(False))
+    moments = stays.select("patient_id", "department_sk", "discharge_time", F.explode(F.array(
+        F.struct(F.col("admission_time").alias("at"), F.when(brief, 0).otherwise(2).alias("kind")),
+        F.struct(F.col("discharge_time").alias("at"), F.lit(1).alias("kind")))).alias("m")).where("m.at IS NOT NULL")
+    w = Window.partitionBy("patient_id").orderBy("m.at", "m.kind").rowsBetween(1, Window.unboundedFollowing)
+    admitted = F.when(F.col("m.kind") != 1, F.col("m.at"))
+    closed = moments.withColumn("_next", F.first(admitted, ignorenulls=True).over(w)).where("m.kind = 1")
+    within = F.col("_next") <= F.col("discharge_time") + F.expr(f"INTERVAL {int(days)} DAYS")
     d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
-    j = closed.join(bounded_broadcast(d), closed["department_sk"] == d["_dsk"], "left")
+    j = closed.join(d, closed["department_sk"] == d["_dsk"], "left")
     return j.groupBy("department").agg(
         F.count(F.lit(1)).alias("index_stays"),
         F.count(F.when(within, F.lit(1))).alias("readmissions"),
@@ -215,7 +215,7 @@ def length_of_stay_percentiles(fact: DataFrame, dim_department: DataFrame,
     """
     closed = fact.filter(F.col("length_of_stay_hours").isNotNull())
     d = dim_department.select(F.col("surrogate_key").alias("_dsk"), "department").distinct()
-    j = closed.join(bounded_broadcast(d), closed["department_sk"] == d["_dsk"], "left")
+    j = closed.join(d, closed["department_sk"] == d["_dsk"], "left")
     q = F.percentile_approx("length_of_stay_hours", [0.5, 0.9], accuracy)
     return (j.groupBy("department")
             .agg(F.count(F.lit(1)).alias("closed_stays"), q.alias("_q"))

@@ -112,12 +112,15 @@ GROUP BY d.census_date, dep.department
 # days after discharge, per department of the closed stay.
 READMISSIONS_SQL = """
 WITH stays AS (
-  SELECT f.*, v.patient_id,
-         lead(f.admission_time) OVER (PARTITION BY v.patient_id ORDER BY f.admission_time, f.fact_key) AS nxt
+  SELECT f.*, v.patient_id
   FROM seed_fact_patient_flow f
   JOIN (SELECT DISTINCT surrogate_key, patient_id FROM seed_dim_patient) v ON f.patient_sk = v.surrogate_key
 ),
-closed AS (SELECT * FROM stays WHERE discharge_time IS NOT NULL)
+closed AS (
+  SELECT c.*, (SELECT min(n.admission_time) FROM stays n
+               WHERE n.patient_id = c.patient_id AND n.admission_time >= c.discharge_time
+                 AND (n.admission_time > c.discharge_time OR n.discharge_time IS DISTINCT FROM n.admission_time)) AS nxt
+  FROM stays c WHERE c.discharge_time IS NOT NULL)
 SELECT d.department, count(*)::BIGINT AS index_stays,
        count(*) FILTER (WHERE nxt >= discharge_time AND nxt <= discharge_time + INTERVAL 30 DAY)::BIGINT
          AS readmissions,

@@ -43,12 +43,10 @@ def inject_faults(events: DataFrame, id_col: str = "id") -> DataFrame:
                            eligible=m >= F.lit(FAULT_KINDS),
                            value=F.struct(F.col("patient_id").alias("p"), F.col("bed_id").alias("b")),
                            out="_donor")
-    donor_p = F.coalesce(F.col("_donor.p"), F.col("patient_id"))
-    donor_b = F.coalesce(F.col("_donor.b"), F.col("bed_id"))
     has_donor = F.col("_donor").isNotNull()
     out = df.select(
         i.alias("id"),
-        F.when(m == 0, F.when(has_donor, donor_p).otherwise(F.col("patient_id")))
+        F.when(m == 0, F.when(has_donor, F.col("_donor.p")).otherwise(F.col("patient_id")))
         .when(m == 2, F.concat(F.lit(ORPHAN_PREFIX), i.cast("string")))
         .otherwise(F.col("patient_id")).alias("patient_id"),
         F.when(m == 5, F.element_at(F.array(*[F.lit(g) for g in BAD_GENDERS]),
@@ -57,7 +55,7 @@ def inject_faults(events: DataFrame, id_col: str = "id") -> DataFrame:
         F.when(m == 4, F.when(r % 2 == 0, F.lit(BAD_AGES[0])).otherwise(F.lit(BAD_AGES[1])))
         .otherwise(F.col("age")).cast("int").alias("age"),
         "department", "hospital_id",
-        F.when(m == 1, F.when(has_donor, donor_b).otherwise(F.col("bed_id")))
+        F.when(m == 1, F.when(has_donor, F.col("_donor.b")).otherwise(F.col("bed_id")))
         .otherwise(F.col("bed_id")).alias("bed_id"),
         F.when(m == 2, F.lit("Discharge")).otherwise(F.col("activity_type")).alias("activity_type"),
         F.when(m == 3, F.timestamp_add("HOUR", (r % F.lit(MAX_SHIFT_HOURS) + 1).cast("int"),

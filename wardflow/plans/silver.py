@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from wardflow.functions import cleaning
 from wardflow.operators.select import first_by
@@ -66,10 +66,13 @@ def clean_records(records: DataFrame, clock: Column | dt.datetime | str) -> Data
     return normalize_and_flag(dedup_earliest(parsed))
 
 
+PATIENT_FIELD = StructType([StructField("patient_id", VariantType())])
+
+
 def unparseable_records(records: DataFrame) -> DataFrame:
     """Records whose payload is not a JSON object with a string patient_id."""
     df = cleaning.decode_payload(records)
-    parsed = df.withColumn("_p", F.from_json(F.col("raw_json"), "patient_id variant"))
+    parsed = df.withColumn("_p", cleaning.json_object(F.col("raw_json"), PATIENT_FIELD))
     pid = cleaning.typed_field("_p.patient_id", StringType())
     return parsed.filter(pid.isNull()).select("partition", "offset", "timestamp", "raw_json")
 
