@@ -141,9 +141,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with all their columns."""
-    limits = group_limits(measure(docs, [F.col("lang"), F.col("source")]), "keep_k0", "keep_k1")
-    measured = measure(docs, [F.struct(*[docs[c] for c in docs.columns]), F.col("lang"), F.col("source")])
-    return judge(measured, limits, "keep_k1", "keep_k2").where("kept").select("keep_k0.*")
+    row = F.struct(*[docs[c] for c in docs.columns])
+    # written with their measures, which so are taken once
+    measured = written(measure(docs, [row, F.col("lang"), F.col("source")]), "quality-measured")
+    return judge(measured, group_limits(measured, "keep_k1", "keep_k2"), "keep_k1", "keep_k2").where("kept").select("keep_k0.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
