@@ -58,7 +58,7 @@ class PieceEncoder:
             pieces = _PIECES.findall(text)
             if len(self.known) > CACHED_PIECES:
                 self.known.clear()
-            if new := list(set(pieces) - self.known.keys()):
+            if new := [piece for piece in set(pieces) if piece not in self.known]:
                 self.known.update(zip(new, self._encode(new), strict=True))
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
 
