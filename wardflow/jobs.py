@@ -119,7 +119,7 @@ class RunSteps:
         return gold.ts_literal(RUN_CLOCK)
 
     def dim_patient(self):
-        return gold.merge_patients(self.table("seed_dim_patient", DIM_PATIENT), self.batch(), self.now())
+        return gold.merge_patients(self.table("seed_dim_patient", DIM_PATIENT), gold.patient_attributes(self.batch()), self.now())
 
     def dim_department(self):
         return gold.insert_departments(self.table("seed_dim_department", DIM_DEPARTMENT), self.batch())
@@ -142,7 +142,7 @@ class RunSteps:
         return gold.occupy_beds(self.table("seed_bed_state", BED_STATE), self.valid())
 
     def location(self):
-        return gold.upsert_location(self.table("seed_patient_location", LOCATION), self.batch())
+        return gold.upsert_location(self.table("seed_patient_location", LOCATION), gold.patient_attributes(self.batch()))
 
     def matches(self):
         return gold.match_discharges(self.batch(), self.opened())

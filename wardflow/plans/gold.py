@@ -79,9 +79,9 @@ def patient_attributes(batch: DataFrame) -> DataFrame:
     return latest_per_key(batch.select(*cols), ["patient_id"], "activity_time", ATTRIBUTE_TIES)
 
 
-def merge_patients(dim_patient: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
-    """Type-2 versions of the batch patients' gender and age, stamped with ``now``."""
-    attrs = patient_attributes(batch).select("patient_id", "gender", "age")
+def merge_patients(dim_patient: DataFrame, latest: DataFrame, now: Column) -> DataFrame:
+    """Type-2 versions of the gender and age in the patients' latest rows, stamped with ``now``."""
+    attrs = latest.select("patient_id", "gender", "age")
     return scd2_merge(dim_patient, attrs, "patient_id", ["gender", "age"], now)
 
 
@@ -145,22 +145,17 @@ def occupy_beds(bed_state: DataFrame, valid: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- location
 
-def latest_locations(batch: DataFrame) -> DataFrame:
-    return patient_attributes(batch).select("patient_id", "department", "hospital_id",
-                                            "activity_time")
+def upsert_location(location: DataFrame, latest: DataFrame) -> DataFrame:
+    """Patients take the location of their latest batch row, with no recency check."""
+    return upsert(location, latest, ["patient_id"])
 
 
-def upsert_location(location: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch patients take their latest batch location, with no recency check."""
-    return upsert(location, latest_locations(batch), ["patient_id"])
-
-
-def upsert_location_newer(location: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_location_newer(location: DataFrame, latest: DataFrame) -> DataFrame:
     """As upsert_location, but a stored row with a later time is kept.
 
     Used when batches can overlap in event time (stream-driven runs).
     """
-    both = location.unionByName(latest_locations(batch).select(*location.columns))
+    both = location.unionByName(latest.select(*location.columns))
     return latest_per_key(both, ["patient_id"], "activity_time", ["department", "hospital_id"])
 
 

@@ -12,6 +12,7 @@ and doubles nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -83,11 +84,8 @@ class GoldStore:
 
     def read_versions(self, parts: list[str]) -> DataFrame:
         """Patient versions of the given storage partitions only (pruned at the scan)."""
-        path = self.path("dim_patient")
-        if not table_exists(self.spark, path, self.fmt):
-            return self.read("dim_patient")
         schema = StructType(GOLD_TABLES["dim_patient"].fields + [StructField(VERSION_PARTITION, StringType())])
-        df = self.spark.read.schema(schema).format(self.fmt).load(path)
+        df = read_or_empty(self.spark, self.path("dim_patient"), schema, self.fmt, infer=False)
         return df.filter(F.col(VERSION_PARTITION).isin(parts)).select(*GOLD_TABLES["dim_patient"].fieldNames())
 
     def write(self, name: str, df: DataFrame) -> None:
@@ -117,10 +115,13 @@ def _stage_path(stage: str, name: str) -> str:
     return f"{stage}/{name}"
 
 
-def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write independent outputs to the stage as concurrent jobs and read them back."""
+def _stage_all(store: GoldStore, stage: str, frames: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Write independent outputs to the stage as concurrent jobs and read them back.
+
+    Each frame is built in its own thread: for a small batch, planning takes as long as the job.
+    """
     def write(item):
-        name, df = item
+        name, df = item[0], item[1]()
         parts = [FACT_PARTITION] if name == "fact_patient_flow" else None
         if name == "dim_patient":
             df = df.withColumn(VERSION_PARTITION, version_part(df)).hint("rebalance", VERSION_PARTITION)
@@ -134,11 +135,11 @@ def _stage_all(store: GoldStore, stage: str, frames: dict[str, DataFrame]) -> di
 
 def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
                       batch: DataFrame, now: Column, newer_location: bool = False,
-                      pipeline: str = gold.PIPELINE, month_part: str | None = None) -> None:
-    """Compute every output of the run from ``state`` and write it to ``stage``.
+                      pipeline: str = gold.PIPELINE, month_part: str | None = None) -> bool:
+    """Compute every output of the run from ``state``, write it to ``stage``, and tell whether facts changed.
 
-    The batch, the judged admissions and the matched discharges feed several
-    outputs; they are kept in memory for the staging jobs.  They derive only
+    The batch, its latest row per patient, the judged admissions and the matched
+    discharges feed several outputs; they are kept in memory for the staging jobs.  They derive only
     from the tables as they were before the run, which do not change until
     publishing, and publishing reads only the stage, so a lost block is
     recomputed to the same rows.
@@ -148,6 +149,7 @@ def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
     valid = gold.valid_admissions(judged)
     opened = gold.open_sessions_insert(state["open_sessions"], valid)
     matches = gold.match_discharges(batch, opened).persist()
+    latest = gold.patient_attributes(batch).persist()
     upsert = gold.upsert_location_newer if newer_location else gold.upsert_location
     month_part = month_part or expired_part(now, store.spark)
     with ThreadPoolExecutor(1) as side:
@@ -158,38 +160,35 @@ def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
         staged = _stage_all(store, stage, {
             # Current versions and this month's expired ones: the only
             # partitions the merge can change; older history is not read.
-            "dim_patient": gold.merge_patients(
-                store.read_versions([CURRENT_PART, month_part]), batch, now),
-            "dim_department": gold.insert_departments(state["dim_department"], batch),
-            "open_sessions": gold.close_sessions(opened, matches),
-            "bed_state": gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
-            "patient_department_state": upsert(state["patient_department_state"], batch),
+            "dim_patient": lambda: gold.merge_patients(
+                store.read_versions([CURRENT_PART, month_part]), latest, now),
+            "dim_department": lambda: gold.insert_departments(state["dim_department"], batch),
+            "open_sessions": lambda: gold.close_sessions(opened, matches),
+            "bed_state": lambda: gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
+            "patient_department_state": lambda: upsert(state["patient_department_state"], latest),
+            "control": lambda: gold.advance_high_water(state["control"], batch, pipeline),
         })
         dates = touched.result()
-    base = state["fact_patient_flow"].filter(F.col(FACT_PARTITION).isin(dates))
-    new_rows = gold.new_fact_rows(valid, staged["dim_patient"], staged["dim_department"],
-                                  staged["patient_department_state"], now)
-    facts = gold.close_facts(gold.insert_facts(base, new_rows), matches, now)
-    tail = {"control": gold.advance_high_water(state["control"], batch, pipeline)}
     if dates:
-        tail["fact_patient_flow"] = facts.hint("rebalance", FACT_PARTITION)
-    _stage_all(store, stage, tail)
-    store.spark.createDataFrame([(len(dates),)], "touched_dates int").write.mode("overwrite") \
-        .format(store.fmt).save(f"{stage}/{COMPLETE}")
-    for df in (batch, judged, matches):
+        base = state["fact_patient_flow"].filter(F.col(FACT_PARTITION).isin(dates))
+        new_rows = gold.new_fact_rows(valid, staged["dim_patient"], staged["dim_department"],
+                                      staged["patient_department_state"], now)
+        facts = gold.close_facts(gold.insert_facts(base, new_rows), matches, now)
+        _stage_all(store, stage, {"fact_patient_flow": lambda: facts.hint("rebalance", FACT_PARTITION)})
+    store.spark.range(1).coalesce(1).write.mode("overwrite").format(store.fmt).save(f"{stage}/{COMPLETE}")
+    for df in (batch, latest, judged, matches):
         df.unpersist()
+    return bool(dates)
 
 
-def publish(store: GoldStore, stage: str, stop_after: int | None = None) -> list[str]:
+def publish(store: GoldStore, stage: str, with_facts: bool, stop_after: int | None = None) -> list[str]:
     """Overwrite the gold tables from a complete stage, control table last.
 
     The tables other than the control table are published concurrently;
     ``stop_after`` (for failure drills) publishes that many of them one by
     one and then stops before the mark.
     """
-    names = [n for n in PUBLISH_ORDER if n != "control"]
-    if not table_exists(store.spark, _stage_path(stage, "fact_patient_flow"), store.fmt):
-        names.remove("fact_patient_flow")
+    names = [n for n in PUBLISH_ORDER if n != "control" and (with_facts or n != "fact_patient_flow")]
 
     def put(name):
         store.write(name, read_table(store.spark, _stage_path(stage, name), GOLD_TABLES[name],
@@ -230,12 +229,12 @@ def run_gold(spark: SparkSession, root: str, silver: DataFrame,
             raise ValueError("run_id is required when the mark is not used")
     stage = f"{store.root}/{STAGE_DIR}/{run_id}"
     if table_exists(spark, f"{stage}/{COMPLETE}", fmt):
-        return RunResult("republished", run_id, publish(store, stage, stop_after))
-    # Counting the kept batch both fills the cache and decides an early end.
+        with_facts = table_exists(spark, _stage_path(stage, "fact_patient_flow"), fmt)
+        return RunResult("republished", run_id, publish(store, stage, with_facts, stop_after))
     batch = batch.select(*SILVER.fieldNames()).persist()
-    if batch.count() == 0:
+    if batch.isEmpty():
         batch.unpersist()
         return RunResult("empty", run_id)
-    compute_and_stage(store, stage, state, batch, now_col, newer_location, pipeline,
-                      expired_part(now, spark))
-    return RunResult("published", run_id, publish(store, stage, stop_after))
+    with_facts = compute_and_stage(store, stage, state, batch, now_col, newer_location, pipeline,
+                                   expired_part(now, spark))
+    return RunResult("published", run_id, publish(store, stage, with_facts, stop_after))
