@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from wardflow.schemas import EVENT_JSON, SILVER
 
@@ -40,7 +40,7 @@ def parse_events(df: DataFrame, column: str = "raw_json", schema: StructType = E
                                   for f in schema.fields])
 
 
-def json_object(text: Column, schema: StructType) -> Column:
+def json_object(text: Column, schema: StructType | MapType) -> Column:
     """The fields of text that holds exactly one JSON object; null for any other text.
 
     The parser stops after the first value, so the text is read as the only

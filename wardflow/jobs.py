@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.plans import capacity, gold, kpis, quality, silver
+from wardflow.plans import capacity, gold, kpis, planning, quality, silver
 from wardflow.plans.gold_run import GoldStore, run_gold, seed_store
 from wardflow.schemas import (
     BED_STATE, CONTROL, DIM_DEPARTMENT, DIM_PATIENT, FACT, GOLD_TABLES, LOCATION,
@@ -29,6 +29,8 @@ UTC = dt.timezone.utc
 CLEANING_CLOCK = dt.datetime(2025, 5, 1, 0, 0, 0, tzinfo=UTC)
 # Clock of the gold run that follows it.
 RUN_CLOCK = dt.datetime(2025, 5, 1, 6, 0, 0, tzinfo=UTC)
+# Clock of the discharge forecast: the start of the feed window.
+FORECAST_CLOCK = dt.datetime(2025, 3, 1, 0, 0, 0, tzinfo=UTC)
 # Instant of the point-in-time patient lookup.
 AS_OF = dt.datetime(2025, 2, 15, 0, 0, 0, tzinfo=UTC)
 
@@ -80,6 +82,24 @@ def quality_flag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.quality_flag_summary(silver_frame(spark, source_dir), CLEANING_CLOCK)
 
 
+def payload_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and JSON types that producers send."""
+    return silver.payload_field_profile(records(spark, source_dir))
+
+
+def silver_from_landed_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the topic in two portions, the earlier half of its time span first, and clean bronze after each."""
+    from wardflow.streaming.landed import clean_new_landings, land_records
+    bronze, out = scratch_path(spark, "bronze"), scratch_path(spark, "silver")
+    topic = records(spark, source_dir)
+    first, last = topic.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    later = F.unix_micros("timestamp") > ((first or 0) + (last or 0)) // 2
+    for portion in (topic.where(~later), topic.where(later)):
+        land_records(portion, bronze)
+        clean_new_landings(spark, bronze, out, CLEANING_CLOCK)
+    return read_table(spark, out, SILVER, infer=False)
+
+
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every topic record as raw JSON in an append-only bronze table."""
     from wardflow.streaming.bronze import ingest_landed_records
@@ -500,3 +520,16 @@ def stays_in_event_order(spark, source_dir):
     """Stays per bed rebuilt strictly in event order."""
     return capacity.stays_in_event_order(silver_frame(spark, source_dir),
                                          load(spark, source_dir, "seed_bed_state", BED_STATE))
+
+
+def peak_bed_load(spark, source_dir):
+    """Each day's peak of beds in use against capacity."""
+    return planning.peak_bed_load(load(spark, source_dir, "seed_fact_patient_flow", FACT),
+                                  load(spark, source_dir, "ward_capacity", WARD_CAPACITY))
+
+
+def expected_discharges(spark, source_dir):
+    """Open stays that will probably end within a day of the forecast clock."""
+    return planning.expected_discharges(load(spark, source_dir, "seed_fact_patient_flow", FACT),
+                                        load(spark, source_dir, "seed_dim_department", DIM_DEPARTMENT),
+                                        gold.ts_literal(FORECAST_CLOCK))
