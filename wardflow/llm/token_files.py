@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from wardflow.session import scratch_path
 
 END_ID = 0
 RECORD_IDS = 1 << 18
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 1_000_000
 RECORDS = "part int, record int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, words binary, block_starts binary"
 DOCUMENTS = "part int, record int, doc_id bigint, before bigint, n_tokens bigint, ids_crc32 bigint"
 # White space with one leading blank left to the next word, as byte-level BPE cuts texts before it merges.
@@ -58,11 +59,17 @@ class PieceEncoder:
             pieces = _PIECES.findall(text)
             if len(self.known) > CACHED_PIECES:
                 self.known.clear()
-            if new := [piece for piece in set(pieces) if piece not in self.known]:
+            if new := list(set(pieces).difference(self.known)):
                 self.known.update(zip(new, self._encode(new), strict=True))
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python process, so that the tasks it runs one after another share the known pieces."""
+    return PieceEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str) -> None:
     """Encode every document's whole text, end it with END_ID, and write the packed ids in doc_id order.
 
@@ -71,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str) -> None:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, record = PieceEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, record = piece_encoder(shared.value), TaskContext.get().partitionId(), 0
         held: list[np.ndarray] = []
         doc_ids: list[int | None] = []
         size = 0
