@@ -95,6 +95,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert got == head
 
 
+def test_links_equal_a_comparison_of_all_pairs(spark):
+    # made-up variants of one text, more than one block of them, and a small group of another
+    rows = []
+    for base, copies in ((50, 300), (51, 5)):
+        words = prose(base, 90).split()
+        for copy in range(copies):
+            places = random.Random(copy).sample(range(90), 1 + copy % 3)
+            rows.append((len(rows), " ".join(f"edit{copy}" if i in places else w for i, w in enumerate(words))))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, t in rows for w in [t.split()]}
+    links = Counter(i for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for i in (a, b))
+    got = {r.doc_id: r.n_links for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: links[i] for i in sets} and max(got.values()) > 100
+
+
 def test_items_are_found_inside_documents(spark, docs, nothing):
     items = spark.createDataFrame([(1, prose(99, 20).upper()), (2, prose(98, 20)), (3, None), (4, "one two"), (None, "x")], "item_id long, text string")
     assert [tuple(r) for r in contamination.contained_items(docs, items).collect()] == [(13, 1, 1.0)]

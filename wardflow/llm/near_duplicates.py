@@ -5,7 +5,8 @@ of a tree form a prefix trie. First every node is compared with its neighbour in
 longest prefix, and with the head of its bucket. Then matched prefixes are shortened to the depth at which the target
 recall holds. There, texts whose shingles are too much their own to be similar to any other are set aside, the rest are compared
 with the most central text of their bucket, and at last all pairs that are not yet in one group. Every comparison is exact, over
-the full shingle sets. Large groups of near copies so cost a few comparisons per text instead of all pairs.
+the full shingle sets. Large groups of near copies are so found with a few comparisons per text. At last the links of each text
+are counted: similar texts are always in one group, so all pairs of a group are compared, block by block, and only sums leave a task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ TARGET_RECALL = 0.999
 TREES = 16
 STEPS = 8
 STEP_BYTES = 2
+BLOCK_TEXTS = 256
+SHINGLES_AT_ONCE = 1 << 13
 _PLACES = np.random.default_rng(21).integers(1, 1 << 63, TREES * STEPS, dtype=np.uint64) | np.uint64(1)
 SKETCHES = "doc_id bigint, text_hash bigint, node bigint, paths binary"
 
@@ -127,11 +130,51 @@ def _across(mixed: DataFrame, least: float) -> DataFrame:
     return across.select(*_pairs("x", "y")).distinct()
 
 
+def _marks(shingles: np.ndarray, owner: np.ndarray, n: int, known: np.ndarray) -> np.ndarray:
+    """A row per text and a column per known shingle: 1 where the text has it."""
+    place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    hit = known[place] == shingles
+    marks = np.zeros((n, len(known)), np.float32)
+    marks[owner[hit], place[hit]] = 1
+    return marks
+
+
+def _count_similar(blocks: pa.Table, least: float) -> pa.Table:
+    """For each text of one or two blocks, how many texts of the other block (or of its own, if there is one) are similar."""
+    nodes, flat, owners, sizes = [], [], [], []
+    for texts in blocks["texts"]:
+        node, sets = texts.values.flatten()
+        size = sets.value_lengths().to_numpy()
+        for known, values in ((nodes, node.to_numpy()), (flat, sets.flatten().to_numpy()), (owners, np.repeat(np.arange(len(size)), size)), (sizes, size)):
+            known.append(values)
+    common = np.zeros((len(sizes[0]), len(sizes[-1])))
+    both = np.intersect1d(flat[0], flat[-1])
+    for at in range(0, len(both), SHINGLES_AT_ONCE):
+        marks = [_marks(f, o, len(n), both[at : at + SHINGLES_AT_ONCE]) for f, o, n in zip(flat, owners, sizes, strict=True)]
+        common += marks[0] @ marks[-1].T
+    similar = common >= least * (sizes[0][:, None] + sizes[-1][None, :] - common)
+    counts = [similar.sum(axis=1), similar.sum(axis=0)] if len(nodes) > 1 else [similar.sum(axis=1) - 1]
+    return pa.table({"component": blocks["component"], "block": blocks["block"], "nodes": pa.array(nodes, pa.list_(pa.int64())), "counts": pa.array(counts, pa.list_(pa.int64()))})
+
+
+def _link_counts(groups: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """How many texts each node of a group of three or more is similar to: node, n_links. `groups` has node, component and n, the group's size."""
+    def add(parts: pa.Table) -> pa.Table:
+        return pa.table({"node": parts["nodes"][0].values, "n_links": np.sum([c.values.to_numpy() for c in parts["counts"]], axis=0)})
+
+    placed = groups.where("n > 2").withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    texts = placed.join(sets, "node").dropDuplicates(["node"])
+    blocks = written(texts.groupBy("component", "block", "blocks").agg(F.collect_list(F.struct("node", "shingles")).alias("texts")), "near-blocks")
+    pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+    counted = pairs.select("component", "block", "first", "second", "texts").groupBy("component", "first", "second").applyInArrow(
+        lambda table: _count_similar(table, least), "component bigint, block int, nodes array<bigint>, counts array<bigint>")
+    return counted.groupBy("component", "block").applyInArrow(add, "node bigint, n_links bigint")
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
     """One row per document: doc_id, text_hash, group_id (least doc_id of its near-duplicate group), copy_id (least doc_id with the same words) and n_links.
 
-    A group holds all documents that chains of links connect; n_links counts the different texts that were found similar to the document's own
-    (texts already in one group aren't all compared). Texts under five words only match texts with the same words, and a null text or one without words matches nothing.
+    A group holds all documents that chains of links connect; n_links counts the different texts that are similar to the document's own. Texts under five words only match texts with the same words, and a null text or one without words matches nothing.
     Rows without doc_id are left out. Repeated rows are copies.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
@@ -161,11 +204,11 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY, recall
         links = written(links.unionByName(_similar(sets, pairs, least)), "near-links")
         groups, compared = components(links), compared.unionByName(pairs)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    members = sketches.join(nodes.select("node", F.col("doc_id").alias("copy_id")), "node", "left").join(groups.join(degree, "node"), "node", "left")
-    members = members.select("doc_id", "text_hash", F.coalesce("copy_id", "doc_id").alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component")
-    heads = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("head_id"))
-    return members.join(heads, "component", "left").select("doc_id", "text_hash", F.coalesce("head_id", "copy_id").alias("group_id"), "copy_id", "n_links")
+    heads = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("head_id"), F.count("*").alias("n"))
+    groups = written(groups.join(heads, "component"), "near-groups")
+    linked = groups.join(_link_counts(groups, sets, least), "node", "left").select("node", "head_id", F.coalesce("n_links", F.col("n") - 1).alias("n_links"))
+    members = sketches.join(nodes.select("node", F.col("doc_id").alias("copy_id")), "node", "left").join(linked, "node", "left")
+    return members.select("doc_id", "text_hash", F.coalesce("head_id", "copy_id", "doc_id").alias("group_id"), F.coalesce("copy_id", "doc_id").alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
