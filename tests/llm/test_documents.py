@@ -133,6 +133,17 @@ def test_licences(docs, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+def test_licences_inside_other_text(spark):
+    # made-up files that hold common notices
+    wording = {name: text for name, text in license_scan.TEMPLATES}
+    mit = max((text for name, text in license_scan.TEMPLATES if name == "MIT"), key=len).split()
+    comment = "/*\n * Copyright 2024 Jane Doe\n *\n" + "".join(f" * {' '.join(mit[i : i + 9])}\n *\n" for i in range(0, len(mit), 9)) + " */\n" + prose(60, 300)
+    texts = ["Copyright 2024 Jane Doe. Released under the MIT License.", comment, prose(61, 40) + " " + wording["GPL-2.0-or-later"] + " " + prose(62, 40),
+             "See below. " + wording["CC-BY-SA-4.0"] + " Thanks.", prose(63, 200)]
+    found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, "MIT", 1.0, 1), (1, "MIT", 1.0, 1), (2, "GPL-2.0-or-later", 1.0, 1), (3, "CC-BY-SA-4.0", 1.0, 1)]
+
+
 def test_languages(spark, nothing):
     # made-up languages with letters of their own
     make = lambda lang, seed: prose(seed, 40).translate(str.maketrans("aeiou", "xyzqw")) if lang == "b" else prose(seed, 40)

@@ -2,6 +2,8 @@
 
 Every line and every paragraph is normalised and compared with the templates. A pair can only reach the
 wanted coefficient if its bigram counts are within fixed proportion, so a segment is joined, by its count, with just those templates.
+Notices inside other text or across comment lines are found by windows of a template's length over all words. A window is laid where one of the
+template's anchors stands: so many of its longest bigrams that no text which is similar enough lacks them all.
 """
 
 from __future__ import annotations
@@ -32,6 +34,14 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                         "either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                          "either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                          "either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                          "either version 3 of the License, or (at your option) any later version."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
                          "either version 3 of the License, or (at your option) any later version."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -40,27 +50,62 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
-def template_bigrams(text: str) -> list[str]:
+def _template_pairs(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
 
+def template_bigrams(text: str) -> list[str]:
+    return sorted(set(_template_pairs(text)))
 
-def _bigrams(segment: Column) -> Column:
-    """The distinct pairs of neighbouring words, letters and digits only, in lower case."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(segment), r"[^\p{L}\p{N}]+", " ")), " ")
+
+def _pairs(text: Column) -> Column:
+    """The pairs of neighbouring words, letters and digits only, in lower case."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     pairs = lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.transform(F.array(words), pairs)[0])
+    return F.transform(F.array(words), pairs)[0]
+
+
+def _embedded(docs: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
+    """Licences in windows over all words: doc_id, license_id, dice and n_segments. Of windows that overlap, the most similar counts."""
+    rows = []
+    for number, (license_id, text) in enumerate(templates):
+        pairs, own = _template_pairs(text), template_bigrams(text)
+        spare = len(own) - math.ceil(len(own) * least / (2 - least))
+        anchors = sorted(own, key=lambda pair: (-len(pair), pair))[: spare + 1]
+        rows += [(pair, number, license_id, own, place, len(pairs)) for place, pair in enumerate(pairs) if pair in anchors]
+    anchors = docs.sparkSession.createDataFrame(rows, "anchor string, template int, license_id string, own array<string>, place int, length int")
+    reach, wanted = max((r[-1] for r in rows), default=0), sorted({r[0] for r in rows})
+
+    def near_anchors(pairs: Column) -> Column:
+        hits = F.filter(F.transform(pairs, lambda pair, at: F.struct(pair.alias("anchor"), at.alias("at"))), lambda hit: hit["anchor"].isin(wanted))
+        return F.transform(hits, lambda hit: F.struct(hit["anchor"].alias("anchor"), hit["at"].alias("at"), F.slice(pairs, F.greatest(hit["at"] - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("around")))
+
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    hits = numbered.select("doc_id", "row", F.explode(F.transform(F.array(_pairs(F.col("text"))), near_anchors)[0]).alias("hit")).select("doc_id", "row", "hit.*")
+    laid = hits.join(F.broadcast(anchors), "anchor").withColumn("start", F.greatest(F.col("at") - F.col("place"), F.lit(0))).withColumn("end", F.col("at") - F.col("place") + F.col("length"))
+    window = F.array_distinct(F.slice("around", F.col("start") - F.greatest(F.col("at") - reach, F.lit(0)) + 1, F.col("end") - F.col("start")))
+    found = laid.withColumn("window", window).withColumn("dice", 2 * F.size(F.array_intersect("window", "own")) / (F.size("window") + F.size("own"))).where(F.col("dice") >= least)
+    ranked = found.groupBy("row", "doc_id").agg(F.sort_array(F.collect_set(F.struct("dice", "license_id", "start", "end")), asc=False).alias("found"))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    apart = F.aggregate("found", F.filter("found", lambda _: F.lit(False)), lambda kept, new: F.when(F.exists(kept, lambda old: overlap(old, new)), kept).otherwise(F.concat(kept, F.array(new))))
+    return ranked.select("doc_id", F.explode(apart).alias("best")).groupBy("doc_id", F.col("best.license_id").alias("license_id")).agg(F.max("best.dice").alias("dice"), F.count("*").alias("n_segments"))
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = MIN_DICE) -> DataFrame:
-    """One row per document and licence found: doc_id, license_id, the best coefficient, and how many segments match.
+    """One row per document and licence found: doc_id, license_id, the best coefficient, and how many segments match, or windows if those are more.
 
-    A segment counts for its most similar template only. Null texts match nothing; rows with equal doc_id count together.
+    A segment or window counts for its most similar template only. Null texts match nothing; rows with equal doc_id count together.
     """
     rows = []
     for number, (license_id, text) in enumerate(templates):
@@ -70,12 +115,13 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     spark = docs.sparkSession
     by_size = spark.createDataFrame(rows, "n int, template int, license_id string, own array<string>")
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    segments = docs.select("doc_id", F.posexplode(F.concat(F.split("text", "\n"), paragraphs)).alias("place", "segment")).withColumn("bigrams", _bigrams(F.col("segment")))
+    segments = docs.select("doc_id", F.posexplode(F.concat(F.split("text", "\n"), paragraphs)).alias("place", "segment")).withColumn("bigrams", F.array_distinct(_pairs(F.col("segment"))))
     sized = segments.select("doc_id", "place", "bigrams", F.coalesce(F.size("bigrams"), F.lit(0)).alias("n"))
     # as many rows as the templates have admissible sizes
     compared = sized.join(F.broadcast(by_size), "n").withColumn("dice", 2 * F.size(F.array_intersect("bigrams", "own")) / (F.col("n") + F.size("own")))
     best = compared.where(F.col("dice") >= least).groupBy("doc_id", "place").agg(F.max(F.struct("dice", "license_id")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.license_id").alias("license_id")).agg(F.max("best.dice").alias("dice"), F.count("*").alias("n_segments"))
+    whole = best.groupBy("doc_id", F.col("best.license_id").alias("license_id")).agg(F.max("best.dice").alias("dice"), F.count("*").alias("n_segments"))
+    return whole.unionByName(_embedded(docs, templates, least)).groupBy("doc_id", "license_id").agg(F.max("dice").alias("dice"), F.max("n_segments").alias("n_segments"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
