@@ -89,16 +89,17 @@ def plain_alignment(texts: list[str | None]) -> list[tuple]:
     highest = defaultdict(int)
     for (_, b), n in links.items():
         highest[b] = max(highest[b], n)
-    return [(n_a, n_b, len(own), len(own), sum(links[x] == highest[x[1]] for x in own), sum(links[x] for x in own), groups) for n_a, n_b, own, groups in aligned]
+    return [(n_a, n_b, len(own), sum(links[x] == highest[x[1]] for x in own), sum(links[x] for x in own), groups) for n_a, n_b, own, groups in aligned]
 
 
 def test_alignment_equals_a_plain_one(spark, docs):
     rows = docs.collect()
-    got = Counter(map(tuple, align_tokens(docs.repartition(3), path("byte_bpe_50k.json"), path("piece_bpe_32k.model")).collect()))
+    aligned, links = align_tokens(docs.repartition(3), path("byte_bpe_50k.json"), path("piece_bpe_32k.model"))
+    got = Counter((r.doc_id, r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum, r.groups) for r in aligned.join(links, ["block", "at"]).collect())
     assert got == Counter((r.doc_id, *x) for r, x in zip(rows, plain_alignment([r.text for r in rows]), strict=True))
 
 
 def test_empty_tables(docs):
     nothing = docs.limit(0)
     assert count_tokens(nothing, path("word_bpe_49k.json"), f"{tempfile.mkdtemp()}/cache").count() == 0
-    assert align_tokens(nothing, path("byte_bpe_50k.json"), path("piece_bpe_32k.model")).count() == 0
+    assert align_tokens(nothing, path("byte_bpe_50k.json"), path("piece_bpe_32k.model"))[1].count() == 0

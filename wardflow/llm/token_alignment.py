@@ -14,7 +14,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
-from itertools import groupby, repeat
+from itertools import chain, compress, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -25,16 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import read, written
-from wardflow.llm.units import KNOWN_UNITS, units
+from wardflow.llm.units import ByteLevelEncoder, units
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+KNOWN_ALIGNED = 250_000
 # Documents for each part that pairs are dealt to, and the bounds of the number of parts.
 PART_DOCUMENTS, PARTS = 2_000, (16, 8_192)
 RUNS = "array<struct<part: int, pairs: binary, counts: binary>>"
-BLOCKS = ("block bigint, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, doc_units array<array<int>>, "
-          f"unit_links array<array<int>>, unit_groups array<string>, runs {RUNS}")
+BLOCKS = f"block bigint, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_links array<bigint>, groups array<string>, links binary, runs {RUNS}"
 COUNTED = "block bigint, part int, counts array<bigint>, best array<boolean>"
-ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
+SUMS = "block bigint, at int, n_links bigint, n_best bigint, count_sum bigint"
 
 
 def _byte_level_sizes(tokenizer) -> np.ndarray:
@@ -59,57 +59,51 @@ class UnitAligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=piece_model)
-        self.a.encode_special_tokens = True
-        self.a_sizes, self.b_bytes = _byte_level_sizes(self.a), _piece_bytes(self.b)
+        tokenizer, self.pieces = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=piece_model)
+        tokenizer.encode_special_tokens = True
+        self.encode, self.a_sizes, self.b_bytes = ByteLevelEncoder(tokenizer), _byte_level_sizes(tokenizer), _piece_bytes(self.pieces)
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
         # each id's text when more of its side follow and when it is the last of its side in a group
         self.names = [f"{i}{end}" for ids, ends in ((len(self.a_sizes), ",|"), (len(self.b_sizes), ",;")) for end in ends for i in range(ids)]
         self.name_sizes = np.array(list(map(len, self.names)))
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self.links: list[bytes] = []
-        self.sizes: list[tuple[int, int]] = []
+        # per unit: its groups, the linked pairs, and how many tokens it has (the first side's in the upper half); None if its bytes aren't kept
+        self.known: dict[str, tuple[str, bytes, int] | None] = {}
 
     def learn(self, new: list[str]) -> None:
-        """Align units. Those whose bytes a tokenizer doesn't keep get no groups."""
-        sides = [[e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)], self.b.encode([u[1:] for u in new], num_threads=1)]
-        kept = np.array([b"".join(map(self.b_bytes.__getitem__, b)) == u.encode() for u, b in zip(new, sides[1], strict=True)])
-        counts = [np.array(list(map(len, ids))) for ids in sides]
-        a, b = (np.array([i for ids, ok in zip(side, kept, strict=True) if ok for i in ids], np.int64) for side in sides)
+        """Align units that aren't known yet."""
+        b_side = self.pieces.encode([u[1:] for u in new], num_threads=1)
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(b_side))) != "".join(new).encode():
+            kept = [b"".join(map(self.b_bytes.__getitem__, ids)) == u.encode() for u, ids in zip(new, b_side, strict=True)]
+            self.known.update((u, None) for u, ok in zip(new, kept, strict=True) if not ok)
+            new, b_side = list(compress(new, kept)), list(compress(b_side, kept))
+            if not new:
+                return
+        sides = self.encode(new), b_side
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in sides)
+        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(new)) for side in sides)
         ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         shared = np.intersect1d(*ends, assume_unique=True)
-        last_a, last_b = (np.searchsorted(e, shared) for e in ends)
-        pairs = (b[last_b] << 32 | a[last_a]).astype("<i8")
-        # the tokens of both sides by group, the first side's before the second's
         of_a, of_b = (np.searchsorted(shared, e) for e in ends)
-        codes = np.concatenate([a + np.isin(np.arange(len(a)), last_a) * len(self.a_sizes), 2 * len(self.a_sizes) + b + np.isin(np.arange(len(b)), last_b) * len(self.b_sizes)])
-        codes = codes[np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")]
-        text, text_ends = "".join(map(self.names.__getitem__, codes.tolist())), np.cumsum(self.name_sizes[codes])
-        n_a, n_b = (np.where(kept, c, 0) for c in counts)
-        tokens, unit_ends = np.cumsum(n_a + n_b), np.cumsum(n_a)
-        cuts = np.where(tokens > 0, text_ends[tokens - 1] if len(codes) else 0, 0).tolist()
-        link_cuts = np.where(unit_ends > 0, (of_a[unit_ends - 1] if len(a) else 0) + 1, 0).tolist()
-        at = link_at = 0
-        for unit, ok, cut, link_cut, size in zip(new, kept, cuts, link_cuts, zip(n_a.tolist(), n_b.tolist(), strict=True), strict=True):
-            self.known[unit] = len(self.groups)
-            self.groups.append(text[at:cut] if ok else None)
-            self.links.append(pairs[link_at:link_cut].tobytes())
-            self.sizes.append(size)
-            at, link_at = cut, link_cut
-
-    def units_of(self, text: str | None) -> list[int]:
-        """The numbers of a text's units; none if a tokenizer changes its bytes."""
-        if not text:
-            return []
-        own = units(" " + text)
+        last_a, last_b = shared[of_a] == ends[0], shared[of_b] == ends[1]
+        pairs = (b[last_b] << 32 | a[last_a]).astype("<i8").tobytes()
+        # the tokens of both sides by group, the first side's before the second's
+        n = len(self.a_sizes)
+        codes = np.concatenate([a + n * last_a, 2 * n + b + len(self.b_sizes) * last_b])[np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")]
+        text = "".join(map(self.names.__getitem__, codes.tolist()))
+        cuts = np.cumsum(self.name_sizes[codes])[np.cumsum(n_a + n_b) - 1].tolist()
+        link_cuts = (8 * (of_a[np.cumsum(n_a) - 1] + 1)).tolist()
+        self.known.update((unit, (text[i:j], pairs[k:m], size)) for unit, i, j, k, m, size in zip(new, [0, *cuts[:-1]], cuts, [0, *link_cuts[:-1]], link_cuts, (n_a << 32 | n_b).tolist(), strict=True))
+
+    def __call__(self, text: str | None) -> tuple[str, bytes, int]:
+        """A text's groups, linked pairs and numbers of tokens; nothing for an empty text or one whose bytes a tokenizer changes."""
+        own = units(" " + text) if text else []
         if new := list(set(own).difference(self.known)):
             self.learn(new)
-        numbers = list(map(self.known.__getitem__, own))
-        return [] if None in map(self.groups.__getitem__, numbers) else numbers
+        parts = list(map(self.known.__getitem__, own))
+        if not parts or None in parts:
+            return "", b"", 0
+        groups, links, sizes = zip(*parts, strict=True)
+        return "".join(groups)[:-1], b"".join(links), sum(sizes)
 
 
 @lru_cache(maxsize=1)
@@ -126,34 +120,21 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), "<i8")
 
 
-def _offsets(lists: list) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(list(map(len, lists)), dtype=np.int64)])
-
-
-def _block(number: int, doc_ids: list[int | None], texts: list[list[int]], aligner: UnitAligner, parts: int) -> pa.RecordBatch:
-    """One block of documents with its distinct units and its pair records, sorted and dealt out to the parts."""
-    flat = np.array([u for text in texts for u in text], np.int64)
-    own, local, times = np.unique(flat, return_inverse=True, return_counts=True)
-    links = [aligner.links[u] for u in own]
-    link_starts = _offsets(links) // 8
-    pairs, of_pair = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True)
-    counts = np.bincount(of_pair, np.repeat(times, np.diff(link_starts)), len(pairs)).astype(np.int64)
+def _block(number: int, doc_ids: list[int | None], aligned: list[tuple[str, bytes, int]], parts: int) -> pa.RecordBatch:
+    """One block of documents with its pair records, sorted and dealt out to the parts. `links` points each link to its record."""
+    groups, links, sizes = zip(*aligned, strict=True)
+    pairs, record, counts = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True, return_counts=True)
     part = (pairs >> 32) % parts
     order = np.argsort(part, kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
     runs = [{"part": p, "pairs": _packed(pairs[order[a:b]]), "counts": _packed(counts[order[a:b]])} for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
-    starts = _offsets(texts)
-    sizes = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(np.array([aligner.sizes[u] for u in own], np.int64).reshape(-1, 2)[local], axis=0)])
-    sums = sizes[starts[1:]] - sizes[starts[:-1]]
-    lists = lambda at, values: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values, pa.int32()))
-    columns = {
-        "block": pa.array([number], pa.int64()), "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "n_a": pa.array([sums[:, 0]], pa.list_(pa.int64())), "n_b": pa.array([sums[:, 1]], pa.list_(pa.int64())),
-        "doc_units": pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), lists(starts, local)), "unit_links": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), lists(link_starts, place[of_pair])),
-        "unit_groups": pa.array([[aligner.groups[u] for u in own]], pa.list_(pa.string())), "runs": pa.array([runs], pa.list_(pa.struct([("part", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary())]))),
-    }
-    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+    row = {"block": number, "doc_ids": doc_ids, "n_a": [s >> 32 for s in sizes], "n_b": [s & 0xFFFFFFFF for s in sizes], "n_links": [len(x) // 8 for x in links], "groups": groups,
+           "links": zstandard.compress(place[record].astype("<i4").tobytes()), "runs": runs}
+    numbers = pa.list_(pa.int64())
+    types = [pa.int64(), numbers, numbers, numbers, numbers, pa.list_(pa.string()), pa.binary(), pa.list_(pa.struct([("part", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary())]))]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], names=list(row))
 
 
 def _merge_runs(runs: pa.Table) -> pa.Table:
@@ -176,31 +157,26 @@ def _merge_runs(runs: pa.Table) -> pa.Table:
     return pa.table({"block": runs["block"], "part": runs["part"], "counts": pa.array(totals, pa.list_(pa.int64())), "best": pa.array(best, pa.list_(pa.bool_()))})
 
 
-def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The sum of the values from each start to the next."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    return total[starts[1:]] - total[starts[:-1]]
-
-
-def _aligned(blocks: pa.Table, counted: pa.Table) -> pa.Table:
-    """The documents of one block, each with its groups and the sums over its links."""
-    block = {name: blocks[name].combine_chunks()[0] for name in blocks.column_names}
+def _add_up(blocks: pa.Table, counted: pa.Table) -> pa.Table:
+    """The sums over each document's links, for one block."""
     counted = counted.sort_by("part")
-    counts, best = (np.concatenate([np.zeros(0, np.int64), *(x.values.to_numpy(zero_copy_only=False) for x in counted[c])]).astype(np.int64) for c in ("counts", "best"))
-    docs, links = block["doc_units"].values, block["unit_links"].values
-    own, of_unit = docs.flatten().to_numpy(), links.flatten().to_numpy()
-    starts, unit_starts = (np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy(), dtype=np.int64)]) for x in (docs, links))
-    names = block["unit_groups"].as_py()
-    groups = ["".join(map(names.__getitem__, own[a:b].tolist()))[:-1] for a, b in zip(starts[:-1], starts[1:], strict=True)]
-    n_links, n_best, count_sum = (pa.array(_sums(_sums(x, unit_starts)[own], starts)) for x in (np.ones(len(of_unit)), best[of_unit], counts[of_unit]))
-    return pa.table({"doc_id": block["doc_ids"].values, "n_a": block["n_a"].values, "n_b": block["n_b"].values, "n_groups": n_links, "n_links": n_links, "n_best": n_best, "count_sum": count_sum, "groups": pa.array(groups, pa.string())})
-
-
-def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -> DataFrame:
-    """One row per document: doc_id, its tokens on both sides, groups, links, links that are the most counted of their second id, and the sum of its links' counts.
-
-    `groups` writes the alignment as `a1,a2|b1;a3|b2,b3`: the first tokenizer's ids of a group, then the second's. The first tokenizer is byte-level BPE and
-    reads the text behind a blank; the second is a sentencepiece model, which puts that blank itself. Strings of special tokens count as plain text.
+    n_links = blocks["n_links"][0].values
+    ends = np.cumsum(n_links.to_numpy())
+    record = np.frombuffer(zstandard.decompress(blocks["links"][0].as_py()), "<i4")
+    sums = []
+    for column in ("best", "counts"):
+        values = np.concatenate([np.zeros(0, np.int64), *(x.values.to_numpy(zero_copy_only=False) for x in counted[column])]).astype(np.int64)
+        sums.append(np.diff(np.concatenate([[0], np.cumsum(values[record])])[ends], prepend=0))
+    n = len(n_links)
+    return pa.table({"block": pa.array([blocks["block"][0].as_py()] * n, pa.int64()), "at": pa.array(range(n), pa.int32()), "n_links": n_links, "n_best": sums[0], "count_sum": sums[1]})
+
+
+def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -> tuple[DataFrame, DataFrame]:
+    """Each document's alignment, and what the whole corpus says about its links. Rows of both belong together by `block` and `at`.
+
+    The first has doc_id, n_a and n_b (tokens on each side) and `groups`, which writes the alignment as `a1,a2|b1;a3|b2,b3`: the first tokenizer's ids of a group,
+    then the second's. The second has n_links (as many as groups), n_best (links whose pair is the most counted of its second id, ties included) and count_sum (of its links' counts).
+    The first tokenizer is byte-level BPE and reads the text behind a blank; the second is a sentencepiece model, which puts that blank itself. Strings of special tokens count as plain text.
     Null and empty texts, and texts whose bytes a tokenizer doesn't keep, have no tokens: all numbers are 0 and `groups` is empty. Repeated rows count each time.
     """
     models = []
@@ -211,28 +187,30 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
     parts = min(max(docs.count() // PART_DOCUMENTS, PARTS[0]), PARTS[1])
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number = unit_aligner(*shared.value), TaskContext.get().partitionId() << 32
+        align, number = unit_aligner(*shared.value), TaskContext.get().partitionId() << 32
         doc_ids: list[int | None] = []
-        texts: list[list[int]] = []
+        aligned: list[tuple[str, bytes, int]] = []
         size = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
-                texts.append(aligner.units_of(text))
+                if len(align.known) > KNOWN_ALIGNED:
+                    align.known.clear()
+                aligned.append(align(text))
                 doc_ids.append(doc_id)
                 size += len(text or "")
-                if size >= BLOCK_BYTES or len(aligner.known) > KNOWN_UNITS:
-                    yield _block(number, doc_ids, texts, aligner, parts)
-                    doc_ids, texts, size, number = [], [], 0, number + 1
-                    if len(aligner.known) > KNOWN_UNITS:
-                        aligner.clear()
+                if size >= BLOCK_BYTES:
+                    yield _block(number, doc_ids, aligned, parts)
+                    doc_ids, aligned, size, number = [], [], 0, number + 1
         if doc_ids:
-            yield _block(number, doc_ids, texts, aligner, parts)
+            yield _block(number, doc_ids, aligned, parts)
 
     blocks = written(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(spill, BLOCKS), "aligned-blocks")
     runs = blocks.select("block", F.explode("runs").alias("run")).select("block", "run.*")
     counted = runs.groupBy("part").applyInArrow(_merge_runs, COUNTED)
-    return blocks.drop("runs").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_aligned, ALIGNED)
+    sums = blocks.select("block", "n_links", "links").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_add_up, SUMS)
+    documents = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_a", "n_b", "groups")).alias("at", "document"))
+    return documents.select("block", "at", F.col("document.doc_ids").alias("doc_id"), "document.n_a", "document.n_b", "document.groups"), sums
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,5 +219,6 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     The tokenizers are the 50k byte-level BPE and the 32k piece model in the folder that TOKENIZER_DIR names.
     """
     tokenizers = os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(read(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"))
-    return aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    aligned, links = align_tokens(read(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"))
+    digests = aligned.select("block", "at", "doc_id", "n_a", "n_b", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return digests.join(links.withColumn("n_groups", F.col("n_links")), ["block", "at"]).drop("block", "at")
