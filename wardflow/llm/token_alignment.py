@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from wardflow.llm.tables import read, written
 from wardflow.llm.units import ByteLevelEncoder, units
 
-BLOCK_BYTES = 8 << 20
-KNOWN_ALIGNED = 250_000
+BLOCK_BYTES = 4 << 20
+KNOWN_ALIGNED = 150_000
 # Documents for each part that pairs are dealt to, and the bounds of the number of parts.
 PART_DOCUMENTS, PARTS = 2_000, (16, 8_192)
 RUNS = "array<struct<part: int, pairs: binary, counts: binary>>"

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import simple8b
 from wardflow.llm.tables import read
+from wardflow.llm.units import ByteLevelEncoder
 from wardflow.session import scratch_path
 
 END_ID = 0
@@ -43,12 +45,13 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encode = ByteLevelEncoder(tokenizer)
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", ids).tobytes() for ids in self.encode(texts)]
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
