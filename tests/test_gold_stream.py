@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tests.test_gold_scenario import BATCH1, BATCH2, silver_rows
-from wardflow.plans.gold_run import GoldStore, run_gold
+from wardflow.plans.gold_run import run_gold
+from wardflow.plans.gold_store import GoldStore
 from wardflow.schemas import SILVER
 from wardflow.streaming.gold import start_gold_stream
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import data_root
 from wardflow import jobs
-from wardflow.plans.gold_run import run_gold
+from wardflow.plans.gold_run import run_gold, seed_store
+from wardflow.plans.gold_store import PARTITIONS, GoldStore
+from wardflow.schemas import GOLD_TABLES
+from wardflow.session import scratch_path
 
 
 @pytest.fixture(scope="module")
@@ -61,23 +64,22 @@ def test_one_day_replay_equals_incremental_run(spark, folder, after_run):
     assert sorted(replayed.collect()) == sorted(after_run[0].facts().collect())
 
 
-def test_run_leaves_older_version_partitions_alone(spark, folder):
-    from wardflow.plans.gold_run import CURRENT_PART, VERSION_PARTITION
-    store = jobs.seeded_store(spark, folder, "partitions")
-    root = store.path("dim_patient").removeprefix("file:")
-
-    def files():
-        out = {}
-        for part in os.listdir(root):
-            if part.startswith(f"{VERSION_PARTITION}="):
-                out[part] = sorted(f for f in os.listdir(os.path.join(root, part)) if f.endswith(".parquet"))
-        return out
-
-    before = files()
-    run_gold(spark, store.root, jobs.written_silver(spark, folder), jobs.RUN_CLOCK)
-    after = files()
-    touched = {f"{VERSION_PARTITION}={CURRENT_PART}", f"{VERSION_PARTITION}=expired-2025-05"}
-    older = [p for p in before if p not in touched]
-    assert older, before
-    assert all(after[p] == before[p] for p in older)
-    assert after[f"{VERSION_PARTITION}={CURRENT_PART}"] != before[f"{VERSION_PARTITION}={CURRENT_PART}"]
+def test_run_leaves_untouched_parts_alone(spark, folder):
+    sv = jobs.written_silver(spark, folder)
+    cut = sv.filter(F.col("activity_time") <= F.lit(jobs.REPLAY_START + dt.timedelta(days=1)).cast("timestamp"))
+    plain, bucketed = jobs.seeded_store(spark, folder, "plain"), GoldStore(spark, scratch_path(spark, "buckets"), buckets=64)
+    seed_store(spark, bucketed, jobs.seeds(spark, folder))
+    before = bucketed.snapshot()
+    for store in (plain, bucketed):
+        assert run_gold(spark, store.root, cut, jobs.REPLAY_START + dt.timedelta(days=1, hours=6)).status == "published"
+    after = bucketed.snapshot()
+    for table in GOLD_TABLES:
+        assert sorted(plain.read(table).collect(), key=str) == sorted(after.read(table).collect(), key=str), table
+    for table in PARTITIONS:
+        old, new = before.parts(table), after.parts(table)
+        kept = {part for part in old if new.get(part) == old[part]}
+        assert kept and kept != set(old), table
+        # the files of a kept part are still there, and a reader that began before the run can go on
+        assert before.read(table).count() >= 0
+    expired = {part for part in before.parts("dim_patient") if part.startswith("expired-")}
+    assert expired and all(after.parts("dim_patient")[part] == before.parts("dim_patient")[part] for part in expired)

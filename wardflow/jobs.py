@@ -10,12 +10,14 @@ checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.plans import capacity, gold, kpis, planning, quality, silver
-from wardflow.plans.gold_run import GoldStore, run_gold, seed_store
+from wardflow.plans import capacity, gold, kpis, planning, quality, serving, silver
+from wardflow.plans.gold_run import RunStopped, run_gold, seed_store
+from wardflow.plans.gold_store import GoldStore
 from wardflow.schemas import (
     BED_STATE, CONTROL, DIM_DEPARTMENT, DIM_PATIENT, FACT, GOLD_TABLES, LOCATION,
     OPEN_SESSIONS, SEED_TABLES, SILVER, WARD_CAPACITY,
@@ -293,8 +295,7 @@ def gold_initial_load(spark, source_dir):
 
 
 def gold_retry_after_failure(spark, source_dir, stop_after: int = 3):
-    """A run stopped after some publishes, then retried with the same inputs."""
-    from wardflow.plans.gold_run import RunStopped
+    """A run stopped after some table writes, then retried with the same inputs."""
     store = seeded_store(spark, source_dir)
     sv = written_silver(spark, source_dir)
     try:
@@ -330,6 +331,15 @@ def gold_daily_replay(spark, source_dir, start: dt.datetime = REPLAY_START,
     return store.facts()
 
 
+def dashboard_after_gold_run(spark, source_dir):
+    """The KPI views, registered before a gold run and read by name after it."""
+    store = seeded_store(spark, source_dir)
+    database = f"star_{uuid.uuid4().hex[:12]}"
+    serving.serve_star(spark, store, database)
+    run_gold(spark, store.root, written_silver(spark, source_dir), RUN_CLOCK, database=database)
+    return serving.dashboard(spark, database)
+
+
 def _run_star(spark, source_dir):
     store = seeded_store(spark, source_dir)
     run_gold(spark, store.root, written_silver(spark, source_dir), RUN_CLOCK)

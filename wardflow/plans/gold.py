@@ -151,12 +151,13 @@ def upsert_location(location: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def upsert_location_newer(location: DataFrame, latest: DataFrame) -> DataFrame:
-    """As upsert_location, but a stored row with a later time is kept.
+    """As upsert_location, but a stored row with a later time is kept; on equal times the batch row wins.
 
     Used when batches can overlap in event time (stream-driven runs).
     """
-    both = location.unionByName(latest.select(*location.columns))
-    return latest_per_key(both, ["patient_id"], "activity_time", ["department", "hospital_id"])
+    stored = location.withColumn("_stored", F.lit(1))
+    both = stored.unionByName(latest.select(*location.columns).withColumn("_stored", F.lit(0)))
+    return latest_per_key(both, ["patient_id"], "activity_time", ["_stored", "department", "hospital_id"]).drop("_stored")
 
 
 # ---------------------------------------------------------------- discharges

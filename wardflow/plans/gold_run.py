@@ -1,12 +1,7 @@
-"""One gold run: compute from the state before the run, stage, then publish.
-
-All outputs are computed from the tables as they were when the run began
-and written to a stage folder named after the run.  A marker closes the
-stage; only then are the tables overwritten from it (the fact table only in
-the admission dates the run touched), and the high-water mark goes last.
-A retry that finds a complete stage publishes it again instead of
-recomputing, so a run stopped half-way through publishing loses nothing
-and doubles nothing.
+"""One gold run: compute everything from the tables before the run, write it aside, then publish it at once.
+
+A run reads and rewrites only what its batch touches: the state buckets of its patients and beds, the patient versions that expire
+today, and the admission dates with a new or closed stay. If it stops before publishing, nothing has changed and the next run starts over.
 """
 
 from __future__ import annotations
@@ -14,227 +9,121 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from wardflow.plans import gold
-from wardflow.schemas import GOLD_TABLES, SILVER
+from wardflow.plans import gold, serving
+from wardflow.plans.gold_store import GoldStore, Part, Snapshot
+from wardflow.schemas import SILVER
 from wardflow.session import use_utc
-from wardflow.sources.tables import read_or_empty, read_table, table_exists, write_table
-
-# Tables in the order they are published; the control table is always last.
-PUBLISH_ORDER = ["dim_patient", "dim_department", "open_sessions", "bed_state",
-                 "patient_department_state", "fact_patient_flow", "control"]
-FACT_PARTITION = "admission_date"
-# Patient versions are stored in a "current" partition and one partition per
-# month in which versions expired; a run touches only the current partition
-# and the month of its clock.
-VERSION_PARTITION = "version_part"
-CURRENT_PART = "current"
-
-
-def version_part(df: DataFrame) -> Column:
-    """Storage partition of a patient version row."""
-    return (F.when(F.coalesce(F.col("is_current"), F.lit(False)), F.lit(CURRENT_PART))
-            .otherwise(F.concat(F.lit("expired-"),
-                                F.coalesce(F.date_format("effective_to", "yyyy-MM"), F.lit("none")))))
-
-
-def expired_part(now: dt.datetime | Column, spark: SparkSession) -> str:
-    """Partition that versions expired at ``now`` land in (a control value)."""
-    if isinstance(now, dt.datetime):
-        utc = now if now.tzinfo is None else now.astimezone(dt.timezone.utc)
-        return f"expired-{utc:%Y-%m}"
-    return "expired-" + spark.range(1).select(F.date_format(now, "yyyy-MM")).first()[0]
-STAGE_DIR = "_stage"
+
 # Independent table writes of one run are submitted as concurrent Spark jobs.
 WRITE_THREADS = 8
-COMPLETE = "_complete"
+SMALL_BATCH = 20_000
 
 
 class RunStopped(RuntimeError):
-    """Raised when a run is deliberately stopped part-way through publishing."""
+    """Raised when a run is deliberately stopped before it publishes."""
 
 
 @dataclass
 class RunResult:
-    status: str  # "published", "republished" or "empty"
+    status: str  # "published", "known" (this run was published before) or "empty"
     run_id: str
-    published: list[str] = field(default_factory=list)
-
-
-class GoldStore:
-    """The gold tables of one deployment, as folders under a root path."""
-
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark, self.root, self.fmt = spark, root.rstrip("/"), fmt
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def read(self, name: str) -> DataFrame:
-        # Gold tables are written only with their declared schema.
-        return read_or_empty(self.spark, self.path(name), GOLD_TABLES[name], self.fmt, infer=False)
-
-    def facts(self) -> DataFrame:
-        return self.read("fact_patient_flow")
-
-    def read_versions(self, parts: list[str]) -> DataFrame:
-        """Patient versions of the given storage partitions only (pruned at the scan)."""
-        schema = StructType(GOLD_TABLES["dim_patient"].fields + [StructField(VERSION_PARTITION, StringType())])
-        df = read_or_empty(self.spark, self.path("dim_patient"), schema, self.fmt, infer=False)
-        return df.filter(F.col(VERSION_PARTITION).isin(parts)).select(*GOLD_TABLES["dim_patient"].fieldNames())
-
-    def write(self, name: str, df: DataFrame) -> None:
-        """Overwrite a table; partitioned tables only in the partitions written."""
-        if name == "fact_patient_flow":
-            write_table(df, self.path(name), self.fmt, "overwrite", [FACT_PARTITION])
-        elif name == "dim_patient":
-            tagged = df.withColumn(VERSION_PARTITION, version_part(df)).hint("rebalance", VERSION_PARTITION)
-            write_table(tagged, self.path(name), self.fmt, "overwrite", [VERSION_PARTITION])
-        else:
-            write_table(df, self.path(name), self.fmt, "overwrite")
 
 
 def seed_store(spark: SparkSession, store: GoldStore, seeds: dict[str, DataFrame]) -> None:
-    """Initialise gold tables from seed frames (the fact table partitioned by date)."""
-    def put(item):
-        name, df = item
-        df = df.select(*GOLD_TABLES[name].fieldNames())
-        if name == "fact_patient_flow":
-            df = df.hint("rebalance", FACT_PARTITION)
-        store.write(name, df)
-    with ThreadPoolExecutor(WRITE_THREADS) as pool:
-        list(pool.map(put, seeds.items()))
-
-
-def _stage_path(stage: str, name: str) -> str:
-    return f"{stage}/{name}"
-
-
-def _stage_all(store: GoldStore, stage: str, frames: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Write independent outputs to the stage as concurrent jobs and read them back.
-
-    Each frame is built in its own thread: for a small batch, planning takes as long as the job.
-    """
-    def write(item):
-        name, df = item[0], item[1]()
-        parts = [FACT_PARTITION] if name == "fact_patient_flow" else None
-        if name == "dim_patient":
-            df = df.withColumn(VERSION_PARTITION, version_part(df)).hint("rebalance", VERSION_PARTITION)
-            parts = [VERSION_PARTITION]
-        write_table(df, _stage_path(stage, name), store.fmt, "overwrite", parts)
+    """Initialise the gold tables from seed frames."""
+    snapshot = store.snapshot()
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
-        list(pool.map(write, frames.items()))
-    return {n: read_table(store.spark, _stage_path(stage, n), GOLD_TABLES[n], store.fmt, infer=False)
-            for n in frames}
+        parts = pool.map(lambda seed: store.write(snapshot, *seed), seeds.items())
+        store.publish(snapshot, "seed", [part for written in parts for part in written])
 
 
-def compute_and_stage(store: GoldStore, stage: str, state: dict[str, DataFrame],
-                      batch: DataFrame, now: Column, newer_location: bool = False,
-                      pipeline: str = gold.PIPELINE, month_part: str | None = None) -> bool:
-    """Compute every output of the run from ``state``, write it to ``stage``, and tell whether facts changed.
+def _compute(store: GoldStore, snapshot: Snapshot, batch: DataFrame, touched: dict[str, list[str]], now: Column,
+             newer_location: bool, pipeline: str, stop_after: int | None) -> list[Part]:
+    """Write every output of the run and return what was written.
 
-    The batch, its latest row per patient, the judged admissions and the matched
-    discharges feed several outputs; they are kept in memory for the staging jobs.  They derive only
-    from the tables as they were before the run, which do not change until
-    publishing, and publishing reads only the stage, so a lost block is
-    recomputed to the same rows.
+    The judged admissions, matched discharges and latest rows feed several outputs; they are kept in memory for the writing jobs. They
+    derive only from the tables before the run, which don't change, so a lost block is recomputed to the same rows.
     """
-    judged = gold.judge_admissions(gold.admissions(batch), state["open_sessions"],
-                                   state["bed_state"]).persist()
+    patients, beds, today = touched["patients"], touched["beds"], f"expired-{touched['today']}"
+    sessions, occupied = snapshot.read("open_sessions", patients), snapshot.read("bed_state", beds)
+    judged = gold.judge_admissions(gold.admissions(batch), sessions, occupied).persist()
     valid = gold.valid_admissions(judged)
-    opened = gold.open_sessions_insert(state["open_sessions"], valid)
+    opened = gold.open_sessions_insert(sessions, valid)
     matches = gold.match_discharges(batch, opened).persist()
     latest = gold.patient_attributes(batch).persist()
     upsert = gold.upsert_location_newer if newer_location else gold.upsert_location
-    month_part = month_part or expired_part(now, store.spark)
-    with ThreadPoolExecutor(1) as side:
-        # Only the admission dates with a new or closed stay are rewritten.
-        # The list is a control value bounded by the days the batch spans;
-        # it is collected while the first outputs are staged.
-        touched = side.submit(lambda: [r[0] for r in gold.touched_dates(valid, matches).collect()])
-        staged = _stage_all(store, stage, {
-            # Current versions and this month's expired ones: the only
-            # partitions the merge can change; older history is not read.
-            "dim_patient": lambda: gold.merge_patients(
-                store.read_versions([CURRENT_PART, month_part]), latest, now),
-            "dim_department": lambda: gold.insert_departments(state["dim_department"], batch),
-            "open_sessions": lambda: gold.close_sessions(opened, matches),
-            "bed_state": lambda: gold.release_beds(gold.occupy_beds(state["bed_state"], valid), matches),
-            "patient_department_state": lambda: upsert(state["patient_department_state"], latest),
-            "control": lambda: gold.advance_high_water(state["control"], batch, pipeline),
-        })
-        dates = touched.result()
-    if dates:
-        base = state["fact_patient_flow"].filter(F.col(FACT_PARTITION).isin(dates))
-        new_rows = gold.new_fact_rows(valid, staged["dim_patient"], staged["dim_department"],
-                                      staged["patient_department_state"], now)
-        facts = gold.close_facts(gold.insert_facts(base, new_rows), matches, now)
-        _stage_all(store, stage, {"fact_patient_flow": lambda: facts.hint("rebalance", FACT_PARTITION)})
-    store.spark.range(1).coalesce(1).write.mode("overwrite").format(store.fmt).save(f"{stage}/{COMPLETE}")
-    for df in (batch, latest, judged, matches):
-        df.unpersist()
-    return bool(dates)
-
-
-def publish(store: GoldStore, stage: str, with_facts: bool, stop_after: int | None = None) -> list[str]:
-    """Overwrite the gold tables from a complete stage, control table last.
-
-    The tables other than the control table are published concurrently;
-    ``stop_after`` (for failure drills) publishes that many of them one by
-    one and then stops before the mark.
-    """
-    names = [n for n in PUBLISH_ORDER if n != "control" and (with_facts or n != "fact_patient_flow")]
-
-    def put(name):
-        store.write(name, read_table(store.spark, _stage_path(stage, name), GOLD_TABLES[name],
-                                     store.fmt, infer=False))
-        return name
 
-    if stop_after is not None:
-        done = [put(n) for n in names[:stop_after]]
-        raise RunStopped(f"stopped after publishing {done}")
+    def facts() -> list[Part]:
+        # a control list, bounded by the days that the batch's stays began on
+        dates = [str(r[0]) for r in gold.touched_dates(valid, matches).collect()]
+        if not dates:
+            return []
+        patient, department, location = (store.read_parts(jobs[t].result()) for t in ("dim_patient", "dim_department", "patient_department_state"))
+        new = gold.new_fact_rows(valid, patient, department, location, now)
+        return store.write(snapshot, "fact_patient_flow", gold.close_facts(gold.insert_facts(snapshot.read("fact_patient_flow", dates), new), matches, now), dates)
+
+    # The rows of each table and the parts they replace. Each is built in its own thread: for a small batch, planning takes as long as the job.
+    outputs: dict[str, Callable[[], tuple]] = {
+        "dim_patient": lambda: (gold.merge_patients(snapshot.read("dim_patient", [*patients, today]), latest, now), [*patients, today]),
+        "dim_department": lambda: (gold.insert_departments(snapshot.read("dim_department"), batch),),
+        "patient_department_state": lambda: (upsert(snapshot.read("patient_department_state", patients), latest), patients),
+        "open_sessions": lambda: (gold.close_sessions(opened, matches), patients),
+        "bed_state": lambda: (gold.release_beds(gold.occupy_beds(occupied, valid), matches), beds),
+        "control": lambda: (gold.advance_high_water(snapshot.read("control"), batch, pipeline),),
+    }
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
-        done = list(pool.map(put, names))
-    done.append(put("control"))
-    return done
+        jobs = {name: pool.submit(lambda name=name, rows=rows: store.write(snapshot, name, *rows())) for name, rows in [*outputs.items()][:stop_after]}
+        if stop_after is None or stop_after > len(outputs):
+            jobs["fact_patient_flow"] = pool.submit(facts)
+    written = [part for job in jobs.values() for part in job.result()]
+    for df in (latest, judged, matches):
+        df.unpersist()
+    if stop_after is not None:
+        raise RunStopped(f"stopped after writing {stop_after} tables")
+    return written
 
 
-def run_gold(spark: SparkSession, root: str, silver: DataFrame,
-             now: dt.datetime | Column, *, pipeline: str = gold.PIPELINE,
-             use_mark: bool = True, run_id: str | None = None,
-             newer_location: bool = False, stop_after: int | None = None,
-             fmt: str = "parquet") -> RunResult:
+def run_gold(spark: SparkSession, root: str, silver: DataFrame, now: dt.datetime | Column, *, pipeline: str = gold.PIPELINE,
+             use_mark: bool = True, run_id: str | None = None, newer_location: bool = False, stop_after: int | None = None,
+             database: str | None = None) -> RunResult:
     """Run the gold job once over ``silver`` into the tables under ``root``.
 
-    With ``use_mark`` the batch is the silver rows after the stored mark and
-    the run is named after that mark; otherwise (stream-driven runs) the
-    whole frame is the batch and ``run_id`` names the run.
+    With ``use_mark`` the batch is the silver rows after the stored mark and the run is named after that mark; otherwise (stream-driven
+    runs) the whole frame is the batch and ``run_id`` names the run. A run whose name was published before does nothing.
+    ``database`` names the SQL tables that serving.serve_star made; they show the new content afterwards.
+    ``stop_after`` (for failure drills) writes that many tables and then stops.
     """
     use_utc(spark)
-    store = GoldStore(spark, root, fmt)
-    now_col = gold.ts_literal(now)
-    state = {name: store.read(name) for name in GOLD_TABLES}
+    store = GoldStore(spark, root)
+    snapshot = store.snapshot()
     if use_mark:
-        mark = gold.high_water_micros(state["control"], pipeline)
+        mark = gold.high_water_micros(snapshot.read("control"), pipeline)
         batch = gold.read_increment(silver, mark)
         run_id = run_id or f"mark-{mark}"
     else:
         batch = silver.filter(F.col("patient_id").isNotNull())
         if run_id is None:
             raise ValueError("run_id is required when the mark is not used")
-    stage = f"{store.root}/{STAGE_DIR}/{run_id}"
-    if table_exists(spark, f"{stage}/{COMPLETE}", fmt):
-        with_facts = table_exists(spark, _stage_path(stage, "fact_patient_flow"), fmt)
-        return RunResult("republished", run_id, publish(store, stage, with_facts, stop_after))
-    batch = batch.select(*SILVER.fieldNames()).persist()
-    if batch.isEmpty():
-        batch.unpersist()
+    if run_id in snapshot.runs:
+        return RunResult("known", run_id)
+    now_col = gold.ts_literal(now)
+    kept = batch.select(*SILVER.fieldNames()).persist()
+    # control values, bounded by the number of buckets
+    touched = kept.agg(F.count("*").alias("rows"), F.collect_set(snapshot.bucket("patient_id")).alias("patients"), F.collect_set(snapshot.bucket("bed_id")).alias("beds"),
+                        F.to_date(now_col).cast("string").alias("today")).first().asDict()
+    if not touched["patients"]:
+        kept.unpersist()
         return RunResult("empty", run_id)
-    with_facts = compute_and_stage(store, stage, state, batch, now_col, newer_location, pipeline,
-                                   expired_part(now, spark))
-    return RunResult("published", run_id, publish(store, stage, with_facts, stop_after))
+    # a small batch in one partition needs no shuffles of its own
+    batch = kept.coalesce(1) if touched["rows"] <= SMALL_BATCH else kept
+    written = _compute(store, snapshot, batch, touched, now_col, newer_location, pipeline, stop_after)
+    kept.unpersist()
+    store.publish(snapshot, run_id, written)
+    if database:
+        serving.switch(spark, store.root, database, written)
+    return RunResult("published", run_id)

@@ -54,6 +54,10 @@ LOCATION = _s(("patient_id", StringType()), ("department", StringType()),
 
 CONTROL = _s(("pipeline_name", StringType()), ("last_processed_ts", TimestampType()))
 
+# Which folder holds each part of a gold table, from which run on.
+GOLD_LOG = _s(("seq", IntegerType()), ("run_id", StringType()), ("buckets", IntegerType()),
+              ("table_name", StringType()), ("part", StringType()), ("folder", StringType()))
+
 WARD_CAPACITY = _s(("ward_id", LongType()), ("hospital_id", IntegerType()),
                    ("department", StringType()), ("ward_name", StringType()),
                    ("first_bed", IntegerType()), ("beds", IntegerType()),

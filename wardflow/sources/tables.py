@@ -64,6 +64,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     w.save(path)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The values a table is partitioned by, each with its folder's name."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return {name.partition("=")[2]: name for name in names if name.startswith(f"{column}=")}
+
+
 def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet",
                       mode: str = "overwrite") -> None:
     """Write rows partitioned by ``column``.
