@@ -35,7 +35,8 @@ def clean(spark, payloads):
 def test_only_one_whole_object_is_an_event(spark):
     good = json.dumps(event(patient_id="a"))
     # made-up broken payloads: trailing text, two objects, single quotes, no object
-    bad = [good + " x", good + good, good + ", " + good, good.replace('"', "'"), "[" + good + "]", "7", ""]
+    bad = [good + " x", good + good, good + ", " + good, good.replace('"', "'"), "[" + good + "]", "7", "",
+           good + "] x", good + "][" + good, good + '] trailing "', good + ',{"_end_of_text":"0"}', good + ',{"_end_of_text":"0"}] ']
     rows = records(spark, [good, *bad])
     assert [r.patient_id for r in clean(spark, [good, *bad])] == [None, "a"]
     assert silver.unparseable_records(rows).count() == len(bad)

@@ -1,6 +1,7 @@
 """The silver-stream-driven gold job equals the same gold runs made one by one."""
 
 import datetime as dt
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,8 +10,12 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from tests.test_gold_scenario import BATCH1, BATCH2, silver_rows
 from wardflow.plans.gold_run import run_gold
 from wardflow.plans.gold_store import GoldStore
-from wardflow.schemas import SILVER
-from wardflow.streaming.gold import start_gold_stream
+from wardflow.plans.gold import upsert_location_newer
+from wardflow.schemas import LOCATION, SILVER, TOPIC_RECORD
+from wardflow.sources.topic import stream_landed_records
+from wardflow.streaming.gold import run_complete_days, start_daily_gold_stream, start_gold_stream
+from wardflow.streaming.replay import replay
+from wardflow.streaming.silver import SilverStreamPaths, hour_of_broker_time, start_silver_stream
 
 TAGGED = StructType(SILVER.fields + [StructField("logical_batch", TimestampType()),
                                      StructField("batch_clock", TimestampType())])
@@ -51,3 +56,37 @@ def test_stream_equals_sequential_runs(spark):
                  "patient_department_state"]:
         assert sorted(a.read(name).collect()) == sorted(b.read(name).collect()), name
     assert b.facts().count() == 6
+
+
+def test_days_run_once_whatever_the_stops(spark, workdir):
+    """The scenario's events as topic records, each a minute after it happened; the stream stops after every day."""
+    events = [e for e in BATCH1 + BATCH2]
+    fields = ["patient_id", "gender", "age", "department", "bed_id", "activity_type"]
+    topic = spark.createDataFrame([(None, json.dumps(dict(zip(fields, e)) | {"hospital_id": 1, "activity_time": f"{e[-1].isoformat()}+00:00"}).encode(), "t", 0, i, e[-1] + dt.timedelta(minutes=1), 0)
+                                   for i, e in enumerate(events)], TOPIC_RECORD)
+    paths, root = SilverStreamPaths(f"{workdir}/stream"), f"{workdir}/gold"
+
+    def run_once():
+        start_silver_stream(stream_landed_records(spark, f"{workdir}/topic"), paths, logical_batch=hour_of_broker_time()).awaitTermination()
+        start_daily_gold_stream(spark, paths, root, f"{workdir}/checkpoint").awaitTermination()
+
+    replay(topic, f"{workdir}/topic", run_once, days_per_chunk=1)
+    last = run_complete_days(spark, paths, root, last_too=True)
+    assert [r.run_id for r in last] == ["day-2024-01-05"] and run_complete_days(spark, paths, root, last_too=True) == []
+
+    days = sorted({e[-1].date() for e in events})
+    for day in days:
+        rows = [e for e in events if e[-1].date() == day]
+        clock = (rows[-1][-1] + dt.timedelta(minutes=1)).replace(tzinfo=UTC)
+        run_gold(spark, f"{workdir}/plain", silver_rows(spark, rows), clock, use_mark=False, run_id=str(day), newer_location=True)
+    a, b = GoldStore(spark, f"{workdir}/plain"), GoldStore(spark, root)
+    for name in ["fact_patient_flow", "dim_patient", "open_sessions", "bed_state", "patient_department_state"]:
+        assert sorted(a.read(name).collect(), key=str) == sorted(b.read(name).collect(), key=str), name
+    assert b.facts().count() > 0
+
+
+def test_batch_location_wins_on_equal_times(spark):
+    at = dt.datetime(2024, 1, 1)
+    stored = spark.createDataFrame([("p", "A", 1, at), ("q", "A", 1, at + dt.timedelta(hours=1))], LOCATION)
+    latest = spark.createDataFrame([("p", "Z", 2, at), ("q", "Z", 2, at)], LOCATION)
+    assert {r.patient_id: r.department for r in upsert_location_newer(stored, latest).collect()} == {"p": "Z", "q": "A"}

@@ -7,7 +7,7 @@ from tests.support import assert_same, data_root, duck
 from wardflow.plans import silver_sql
 from wardflow.schemas import TOPIC_RECORD
 from wardflow.sources.topic import stream_landed_records
-from wardflow.streaming.silver import SilverStreamPaths, read_late, read_silver, start_silver_stream
+from wardflow.streaming.silver import SilverStreamPaths, backfill_late, read_late, read_silver, start_silver_stream
 
 BROKER = dt.datetime(2024, 1, 2, 0, 0)
 
@@ -47,6 +47,27 @@ def test_watermark_and_dedup(spark, workdir):
     assert late == [("a", "11:50"), ("edge", "11:50"), ("late1", "11:50"), ("late2", "11:50")]
 
 
+def test_late_events_come_back_once(spark, workdir):
+    paths = run_batches(spark, workdir, BATCHES)
+    before = read_silver(spark, paths).collect()
+    for _ in range(2):
+        backfill_late(spark, paths)
+        after = read_silver(spark, paths).collect()
+        assert sorted(r.patient_id for r in after) == ["a", "b", "edge", "late1", "late2", "ok"]
+        assert all(r in after for r in before)
+    # the stream goes on as if nothing had happened
+    assert run_batches(spark, workdir, [[("new", "13:00"), ("late1", "11:00")]], start=len(BATCHES)) and read_silver(spark, paths).count() == 7
+
+
+def test_payloads_with_trailing_text_are_no_events(spark, workdir):
+    good = '{"patient_id": "a", "activity_time": "2024-01-01T10:00:00+00:00"}'
+    payloads = [good, good.replace('"a"', '"b"') + "] x", good.replace('"a"', '"c"') + "][" + good]  # made up for this test
+    rows = [(None, p.encode(), "t", 0, i, BROKER, 0) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(f"{workdir}/topic")
+    start_silver_stream(stream_landed_records(spark, f"{workdir}/topic"), SilverStreamPaths(workdir)).awaitTermination()
+    assert sorted((r.patient_id or "") for r in read_silver(spark, SilverStreamPaths(workdir)).collect()) == ["", "a"]
+
+
 def test_restart_keeps_state(spark, workdir):
     # A stream stopped after two batches and restarted from its checkpoint
     # gives the same silver table as one that ran through in one go.

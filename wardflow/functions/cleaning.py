@@ -15,6 +15,8 @@ FEMALE_SPELLINGS = ["F", "FEMALE"]
 UNKNOWN_GENDER = "Unknown"
 # Plausible age range; ages outside it are flagged, never changed.
 MIN_AGE, MAX_AGE = 1, 110
+# Field of the object that marks where a payload's text ends.
+END_FIELD = "_end_of_text"
 # A bare time or year would be completed from the day the job runs.
 DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 
@@ -43,13 +45,15 @@ def parse_events(df: DataFrame, column: str = "raw_json", schema: StructType = E
 def json_object(text: Column, schema: StructType | MapType) -> Column:
     """The fields of text that holds exactly one JSON object; null for any other text.
 
-    The parser stops after the first value, so the text is read as the only
-    element of an array: trailing text or a second object then shows.
+    The parser stops after the first value it can close, so a second object that names the text's hash follows the text in one array.
+    It is found in its place only if the text is one whole object.
     """
-    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema),
-                         {"allowSingleQuotes": "false"})
-    # A one-element filter keeps the parse a single expression.
-    return F.get(F.filter(F.array(inside), lambda x: F.size(x) == 1), F.lit(0))[0]
+    end = F.xxhash64(text).cast("string")
+    element = schema.add(END_FIELD, StringType()) if isinstance(schema, StructType) else schema
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"'), end, F.lit('"}]')), ArrayType(element),
+                       {"allowSingleQuotes": "false"})
+    # A filter over one element keeps the parse a single expression.
+    return F.get(F.filter(F.array(both), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))[END_FIELD].cast("string") == end)), F.lit(0))[0]
 
 
 def variant_text_schema(schema: StructType) -> StructType:

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.plans import capacity, gold, kpis, planning, quality, serving, silver
+from wardflow.plans import capacity, gold, kpis, planning, quality, rebuild, serving, silver, stays, topic_audit
 from wardflow.plans.gold_run import RunStopped, run_gold, seed_store
 from wardflow.plans.gold_store import GoldStore
 from wardflow.schemas import (
@@ -23,7 +23,7 @@ from wardflow.schemas import (
     OPEN_SESSIONS, SEED_TABLES, SILVER, WARD_CAPACITY,
 )
 from wardflow.session import scratch_path, use_utc
-from wardflow.sources.tables import read_table, register_star_tables, write_table
+from wardflow.sources.tables import read_table, register_star_tables, write_partitioned, write_table
 from wardflow.sources.topic import read_landed_records
 
 UTC = dt.timezone.utc
@@ -532,6 +532,29 @@ def stays_in_event_order(spark, source_dir):
                                          load(spark, source_dir, "seed_bed_state", BED_STATE))
 
 
+def star_rebuild_in_event_order(spark, source_dir):
+    """The star rebuilt from all events, each stay tied to the patient version and department of its admission."""
+    root = scratch_path(spark, "rebuilt-star")
+    write_table(silver_frame(spark, source_dir), f"{root}/silver")
+    events = read_table(spark, f"{root}/silver", SILVER, infer=False)
+    write_table(rebuild.patient_versions(events), f"{root}/dim_patient")
+    write_table(rebuild.departments(events), f"{root}/dim_department")
+    versions = read_table(spark, f"{root}/dim_patient", DIM_PATIENT, infer=False)
+    facts = rebuild.facts_in_event_order(events, load(spark, source_dir, "seed_bed_state", BED_STATE), versions)
+    write_partitioned(facts, f"{root}/fact_patient_flow", "admission_date")
+    return spark.read.schema(facts.schema).parquet(f"{root}/fact_patient_flow").select(*facts.columns)
+
+
+def stays_by_patient_and_bed(spark, source_dir):
+    """Stays rebuilt event by event, each patient in one bed and each bed with one patient at a time."""
+    return stays.stays_by_patient_and_bed(silver_frame(spark, source_dir), load(spark, source_dir, "seed_open_sessions", OPEN_SESSIONS))
+
+
+def topic_loss_report(spark, source_dir):
+    """Runs of present and of lost offsets per topic partition."""
+    return topic_audit.topic_loss_report(records(spark, source_dir))
+
+
 def peak_bed_load(spark, source_dir):
     """Each day's peak of beds in use against capacity."""
     return planning.peak_bed_load(load(spark, source_dir, "seed_fact_patient_flow", FACT),

@@ -77,7 +77,7 @@ def initial_occupants(bed_state: DataFrame) -> DataFrame:
                         F.col("_f.patient_id").alias("patient_id"))
 
 
-FOLD_SCHEMA = "bed_id string, patient_id string, admitted long, discharged long"
+FOLD_SCHEMA = "bed_id string, patient_id string, admitted long, discharged long, initial boolean"
 
 
 def fold_sorted_beds(batches):
@@ -88,40 +88,46 @@ def fold_sorted_beds(batches):
     Arrow batches are consumed in order and the fold carries across batch
     boundaries, so memory is bounded by the batch size, not by a bed's history.
     """
-    bed = occupant = since = None
+    bed = occupant = since = initial = None
     for pdf in batches:
         beds, patients = pdf["bed_id"].tolist(), pdf["patient_id"].tolist()
         kinds, times = pdf["kind"].tolist(), pdf["t_us"].tolist()
-        out = ([], [], [], [])
+        out = ([], [], [], [], [])
 
-        def emit(b, p, a, d):
+        def emit(b, p, a, d, i):
             out[0].append(b)
             out[1].append(p)
             out[2].append(a)
             out[3].append(d)
+            out[4].append(i)
 
         for b, k, t, p in zip(beds, kinds, times, patients):
             if b != bed:
                 if occupant is not None:
-                    emit(bed, occupant, since, None)
+                    emit(bed, occupant, since, None, initial)
                 bed, occupant, since = b, None, None
             if k == INITIAL or k == ADMISSION_KIND:
                 if occupant is None:
-                    occupant, since = p, t
+                    occupant, since, initial = p, t, k == INITIAL
             elif occupant is not None and occupant == p:
-                emit(bed, occupant, since, t)
+                emit(bed, occupant, since, t, initial)
                 occupant = since = None
         yield pd.DataFrame({"bed_id": out[0], "patient_id": out[1],
                             "admitted": pd.array(out[2], dtype="Int64"),
-                            "discharged": pd.array(out[3], dtype="Int64")})
+                            "discharged": pd.array(out[3], dtype="Int64"), "initial": pd.array(out[4], dtype="boolean")})
     if occupant is not None:
         yield pd.DataFrame({"bed_id": [bed], "patient_id": [occupant],
                             "admitted": pd.array([since], dtype="Int64"),
-                            "discharged": pd.array([None], dtype="Int64")})
+                            "discharged": pd.array([None], dtype="Int64"), "initial": [initial]})
 
 
 def stays_in_event_order(silver: DataFrame, bed_state: DataFrame) -> DataFrame:
-    """Stays per bed rebuilt in event order, independent of batch boundaries.
+    """Stays per bed rebuilt in event order, independent of batch boundaries."""
+    return rebuilt_stays(silver, bed_state).drop("initial")
+
+
+def rebuilt_stays(silver: DataFrame, bed_state: DataFrame) -> DataFrame:
+    """As stays_in_event_order; ``initial`` marks stays that were open before the first event.
 
     Events are hash-partitioned by bed and sorted within partitions by the
     JVM; one Python pass per partition folds the beds in order.
@@ -133,4 +139,4 @@ def stays_in_event_order(silver: DataFrame, bed_state: DataFrame) -> DataFrame:
                                      "patient_id"))
     stays = ordered.mapInPandas(fold_sorted_beds, FOLD_SCHEMA)
     return stays.select("bed_id", "patient_id", F.timestamp_micros("admitted").alias("admission_time"),
-                        F.timestamp_micros("discharged").alias("discharge_time"))
+                        F.timestamp_micros("discharged").alias("discharge_time"), "initial")

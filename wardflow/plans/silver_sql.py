@@ -110,20 +110,28 @@ emitted AS (
                              ORDER BY hr, ts, part, off) = 1
 )"""
 
-# The rows the silver stream emits, as a CTE named silver.
-STREAM_SILVER_CTE = _STREAM_CTE + """,
-silver AS (
-SELECT patient_id,
+_STREAM_ROWS = """SELECT patient_id,
        CASE WHEN upper(gender) IN ('M', 'MALE') THEN 'Male'
             WHEN upper(gender) IN ('F', 'FEMALE') THEN 'Female' ELSE 'Unknown' END AS gender,
        age, department, hospital_id, bed_id, activity_type, activity_time,
        (CASE WHEN upper(gender) IN ('M', 'MALE', 'F', 'FEMALE') THEN false ELSE true END) AS unknown_gender,
        (age <= 0 OR age > 110) AS invalid_age
-FROM emitted
+"""
+
+# The rows the silver stream emits, as a CTE named silver.
+STREAM_SILVER_CTE = _STREAM_CTE + f""",
+silver AS (
+{_STREAM_ROWS}FROM emitted
 )"""
 
 SILVER_STREAM_SQL = "WITH " + STREAM_SILVER_CTE + "\nSELECT * FROM silver"
 
+# The same with late events added: one row for every event key, an emitted one if there is any.
+SILVER_BACKFILLED_SQL = "WITH " + _STREAM_CTE + f"""
+{_STREAM_ROWS}FROM judged
+QUALIFY row_number() OVER (PARTITION BY patient_id, bed_id, activity_type, activity_time ORDER BY is_late, ts, part, off) = 1
+"""
+
 LATE_EVENTS_SQL = "WITH " + _STREAM_CTE + """
 SELECT patient_id, bed_id, activity_type, activity_time, watermark FROM judged WHERE is_late
 """
