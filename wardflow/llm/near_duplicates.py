@@ -171,11 +171,11 @@ def _link_counts(groups: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return counted.groupBy("component", "block").applyInArrow(add, "node bigint, n_links bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY, recall: float = TARGET_RECALL, count_links: bool = True) -> DataFrame:
     """One row per document: doc_id, text_hash, group_id (least doc_id of its near-duplicate group), copy_id (least doc_id with the same words) and n_links.
 
     A group holds all documents that chains of links connect; n_links counts the different texts that are similar to the document's own. Texts under five words only match texts with the same words, and a null text or one without words matches nothing.
-    Rows without doc_id are left out. Repeated rows are copies.
+    Rows without doc_id are left out. Repeated rows are copies. Without count_links, n_links only tells whether there are any.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     sketches = written(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketch, SKETCHES), "near-sketches")
@@ -206,18 +206,20 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY, recall
 
     heads = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("head_id"), F.count("*").alias("n"))
     groups = written(groups.join(heads, "component"), "near-groups")
-    linked = groups.join(_link_counts(groups, sets, least), "node", "left").select("node", "head_id", F.coalesce("n_links", F.col("n") - 1).alias("n_links"))
+    links_of = groups.join(_link_counts(groups, sets, least), "node", "left") if count_links else groups.withColumn("n_links", F.lit(1).cast("bigint"))
+    linked = links_of.select("node", "head_id", F.coalesce("n_links", F.col("n") - 1).alias("n_links"))
     members = sketches.join(nodes.select("node", F.col("doc_id").alias("copy_id")), "node", "left").join(linked, "node", "left")
     return members.select("doc_id", "text_hash", F.coalesce("head_id", "copy_id", "doc_id").alias("group_id"), F.coalesce("copy_id", "doc_id").alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, but of each near-duplicate group only the one with the least doc_id. Rows without doc_id stay."""
-    groups = near_duplicate_groups(docs).groupBy("doc_id", "text_hash").agg(F.min("group_id").alias("group_id"), F.count("*").alias("times"))
+    groups = near_duplicate_groups(docs, count_links=False).groupBy("doc_id", "text_hash").agg(F.min("group_id").alias("group_id"), F.count("*").alias("times"))
     groups = written(groups.where("doc_id != group_id OR times > 1"), "near-dropped")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
-    once = rows.join(groups.where("doc_id = group_id"), ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return rows.join(groups, ["doc_id", "text_hash"], "left_anti").unionByName(once).select("row.*")
+    # one of equal rows stays; texts are moved once, for both the join and this
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("group_id"))
+    return rows.join(groups, ["doc_id", "text_hash"], "left").withColumn("copy", copy).where("group_id IS NULL OR (doc_id = group_id AND copy = 1)").select("row.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

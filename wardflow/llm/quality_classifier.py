@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.shingles import text_pieces
@@ -112,16 +112,21 @@ def co_train(views: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sample:
         check[np.flatnonzero(y == label)[::4]] = True
     taught = {c: (x[~check], y[~check]) for c, x in seen.items()}
     models = {c: fit(*xy) for c, xy in taught.items()}
-    unlabelled = views.join(known.select("doc_id"), "doc_id", "left_anti")
+    unlabelled = written(views.join(known.select("doc_id"), "doc_id", "left_anti"), "unlabelled-views")
+    lessons = [(learner, label, F.struct(F.lit(k).alias("lesson"), (F.col(f"{teacher}_odds") * sign).alias("sure"), F.col(learner).alias("view")))
+               for k, (teacher, learner, label, sign) in enumerate([("content", "metadata", 1.0, 1), ("content", "metadata", 0.0, -1), ("metadata", "content", 1.0, 1), ("metadata", "content", 0.0, -1)])]
+    surest = Window.partitionBy("lesson").orderBy(F.desc("sure"), "doc_id")
     for _ in range(rounds):
-        scored = _scored(unlabelled, models["content"], models["metadata"])
-        for teacher, learner in (("content", "metadata"), ("metadata", "content")):
-            for label, order in ((1.0, F.desc), (0.0, F.asc)):
-                sure = scored.where(F.col(f"{teacher}_odds") * (1 if label else -1) > 2).orderBy(order(f"{teacher}_odds"), "doc_id").select(learner).limit(pseudo).toPandas()[learner]
-                if len(sure):
-                    x, of = taught[learner]
-                    taught[learner] = np.vstack([x, _matrix(sure)]), np.append(of, np.full(len(sure), label))
+        # one pass finds what either model hands the other; documents handed over aren't asked about again
+        asked = _scored(unlabelled, models["content"], models["metadata"]).select("doc_id", F.inline(F.array(*[lesson for *_, lesson in lessons]))).where("sure > 2")
+        sure = asked.withColumn("rank", F.row_number().over(surest)).where(F.col("rank") <= pseudo).toPandas()
+        for k, (learner, label, _) in enumerate(lessons):
+            if len(own := sure[sure["lesson"] == k]):
+                x, of = taught[learner]
+                taught[learner] = np.vstack([x, _matrix(own["view"])]), np.append(of, np.full(len(own), label))
         models = {c: fit(*xy) for c, xy in taught.items()}
+        handed = views.sparkSession.createDataFrame([(int(i),) for i in set(sure["doc_id"].dropna())], "doc_id bigint")
+        unlabelled = unlabelled.join(F.broadcast(handed), "doc_id", "left_anti")
     calibrated = []
     for c, model in models.items():
         plain = fit(model.odds(seen[c][check])[:, None], y[check], penalty=0.01, balanced=False)
