@@ -33,7 +33,7 @@ def test_made_up_feeds(spark, seed):
     """Few patients, beds and times, so that conflicts run in long chains."""
     r = random.Random(seed)
     at = lambda: dt.datetime(2024, 1, 1) + dt.timedelta(hours=r.randrange(300))
-    events = {(f"p{r.randrange(9)}", f"b{r.randrange(7)}", r.choice(["Admission", "Admission", "Discharge", "Transfer"]), at()) for _ in range(400)}
+    events = {(f"p{r.randrange(5)}", f"b{r.randrange(4)}", r.choice(["Admission", "Admission", "Discharge", "Transfer"]), at()) for _ in range(400)}
     silver = spark.createDataFrame([(p, "Male", 1, "ICU", 1, b, kind, t, False, False) for p, b, kind, t in events] + [(None, "Male", 1, None, None, "b1", "Admission", at(), False, False)], SILVER)
     sessions = spark.createDataFrame([("p1", "b1", dt.datetime(2024, 1, 1, 5)), ("p1", "b2", dt.datetime(2023, 12, 1)), ("p2", "b2", dt.datetime(2023, 12, 2))], OPEN_SESSIONS)
     got = sorted(map(tuple, stays_by_patient_and_bed(silver, sessions).collect()), key=str)
