@@ -102,7 +102,9 @@ def co_train(views: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sample:
     At most about `sample` labelled documents are used, the least by a hash of doc_id. In each round, out of all unlabelled documents, each model hands the other its `pseudo` surest of either class.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = views.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()
+    # only ids are moved between tasks; the views of the few that are wanted are looked up
+    wanted = views.select("doc_id").join(known, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = views.join(F.broadcast(wanted), "doc_id").toPandas().sort_values("doc_id")
     y = rows["quality"].to_numpy(np.float64)
     if min((y == 1).sum(), (y == 0).sum()) < 4:
         return None
@@ -112,21 +114,21 @@ def co_train(views: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sample:
         check[np.flatnonzero(y == label)[::4]] = True
     taught = {c: (x[~check], y[~check]) for c, x in seen.items()}
     models = {c: fit(*xy) for c, xy in taught.items()}
-    unlabelled = written(views.join(known.select("doc_id"), "doc_id", "left_anti"), "unlabelled-views")
-    lessons = [(learner, label, F.struct(F.lit(k).alias("lesson"), (F.col(f"{teacher}_odds") * sign).alias("sure"), F.col(learner).alias("view")))
-               for k, (teacher, learner, label, sign) in enumerate([("content", "metadata", 1.0, 1), ("content", "metadata", 0.0, -1), ("metadata", "content", 1.0, 1), ("metadata", "content", 0.0, -1)])]
+    lessons = [("content", "metadata", 1.0), ("content", "metadata", 0.0), ("metadata", "content", 1.0), ("metadata", "content", 0.0)]
+    asked = F.array(*[F.struct(F.lit(k).alias("lesson"), (F.col(f"{teacher}_odds") * (1 if label else -1)).alias("sure")) for k, (teacher, _, label) in enumerate(lessons)])
     surest = Window.partitionBy("lesson").orderBy(F.desc("sure"), "doc_id")
+    handed = known.select("doc_id")
     for _ in range(rounds):
         # one pass finds what either model hands the other; documents handed over aren't asked about again
-        asked = _scored(unlabelled, models["content"], models["metadata"]).select("doc_id", F.inline(F.array(*[lesson for *_, lesson in lessons]))).where("sure > 2")
-        sure = asked.withColumn("rank", F.row_number().over(surest)).where(F.col("rank") <= pseudo).toPandas()
-        for k, (learner, label, _) in enumerate(lessons):
-            if len(own := sure[sure["lesson"] == k]):
+        sure = _scored(views, models["content"], models["metadata"]).select("doc_id", F.inline(asked)).where("sure > 2").join(handed, "doc_id", "left_anti")
+        chosen = written(sure.withColumn("rank", F.row_number().over(surest)).where(F.col("rank") <= pseudo).select("doc_id", "lesson"), "pseudo-labels")
+        found = views.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["lesson", "doc_id"])
+        for k, (_, learner, label) in enumerate(lessons):
+            if len(own := found[found["lesson"] == k]):
                 x, of = taught[learner]
-                taught[learner] = np.vstack([x, _matrix(own["view"])]), np.append(of, np.full(len(own), label))
+                taught[learner] = np.vstack([x, _matrix(own[learner])]), np.append(of, np.full(len(own), label))
         models = {c: fit(*xy) for c, xy in taught.items()}
-        handed = views.sparkSession.createDataFrame([(int(i),) for i in set(sure["doc_id"].dropna())], "doc_id bigint")
-        unlabelled = unlabelled.join(F.broadcast(handed), "doc_id", "left_anti")
+        handed = handed.unionByName(chosen.select("doc_id"))
     calibrated = []
     for c, model in models.items():
         plain = fit(model.odds(seen[c][check])[:, None], y[check], penalty=0.01, balanced=False)

@@ -27,7 +27,7 @@ from wardflow.session import scratch_path
 
 END_ID = 0
 RECORD_IDS = 1 << 18
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 2_000_000
 RECORDS = "part int, record int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, words binary, block_starts binary"
 DOCUMENTS = "part int, record int, doc_id bigint, before bigint, n_tokens bigint, ids_crc32 bigint"
 # White space with one leading blank left to the next word, as byte-level BPE cuts texts before it merges.
