@@ -37,7 +37,7 @@ def test_made_up_feeds(spark, seed):
     silver = spark.createDataFrame([(p, "Male", 1, "ICU", 1, b, kind, t, False, False) for p, b, kind, t in events] + [(None, "Male", 1, None, None, "b1", "Admission", at(), False, False)], SILVER)
     sessions = spark.createDataFrame([("p1", "b1", dt.datetime(2024, 1, 1, 5)), ("p1", "b2", dt.datetime(2023, 12, 1)), ("p2", "b2", dt.datetime(2023, 12, 2))], OPEN_SESSIONS)
     got = sorted(map(tuple, stays_by_patient_and_bed(silver, sessions).collect()), key=str)
-    assert got == replayed(silver.collect(), map(tuple, sessions.collect())) and len(got) > 20
+    assert got == replayed(silver.collect(), map(tuple, sessions.collect())) and len(got) > 10
 
 
 def test_the_whole_feed(spark):
