@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from wardflow.llm.tables import read, written
 from wardflow.llm.units import ByteLevelEncoder, units
 
-BLOCK_BYTES = 4 << 20
-KNOWN_ALIGNED = 150_000
+BLOCK_BYTES = 2 << 20
+KNOWN_ALIGNED = 100_000
 # Documents for each part that pairs are dealt to, and the bounds of the number of parts.
 PART_DOCUMENTS, PARTS = 2_000, (16, 8_192)
 RUNS = "array<struct<part: int, pairs: binary, counts: binary>>"
-BLOCKS = f"block bigint, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_links array<bigint>, groups array<string>, links binary, runs {RUNS}"
+# A row for each document, and one for each block of them, which has its links and runs.
+BLOCKS = f"block bigint, at int, doc_id bigint, n_a bigint, n_b bigint, groups string, n_links array<bigint>, links binary, runs {RUNS}"
 COUNTED = "block bigint, part int, counts array<bigint>, best array<boolean>"
 SUMS = "block bigint, at int, n_links bigint, n_best bigint, count_sum bigint"
 
@@ -94,12 +95,17 @@ class UnitAligner:
         link_cuts = (8 * (of_a[np.cumsum(n_a) - 1] + 1)).tolist()
         self.known.update((unit, (text[i:j], pairs[k:m], size)) for unit, i, j, k, m, size in zip(new, [0, *cuts[:-1]], cuts, [0, *link_cuts[:-1]], link_cuts, (n_a << 32 | n_b).tolist(), strict=True))
 
-    def __call__(self, text: str | None) -> tuple[str, bytes, int]:
-        """A text's groups, linked pairs and numbers of tokens; nothing for an empty text or one whose bytes a tokenizer changes."""
-        own = units(" " + text) if text else []
-        if new := list(set(own).difference(self.known)):
+    def __call__(self, texts: list[str | None]) -> list[tuple[str, bytes, int]]:
+        """Each text's groups, linked pairs and numbers of tokens; nothing for an empty text or one whose bytes a tokenizer changes."""
+        if len(self.known) > KNOWN_ALIGNED:
+            self.known.clear()
+        own = [units(" " + text) if text else [] for text in texts]
+        if new := list(set(chain.from_iterable(own)).difference(self.known)):
             self.learn(new)
-        parts = list(map(self.known.__getitem__, own))
+        return [self._joined(list(map(self.known.__getitem__, of_text))) for of_text in own]
+
+    @staticmethod
+    def _joined(parts: list[tuple[str, bytes, int] | None]) -> tuple[str, bytes, int]:
         if not parts or None in parts:
             return "", b"", 0
         groups, links, sizes = zip(*parts, strict=True)
@@ -112,6 +118,11 @@ def unit_aligner(byte_level: bytes, piece_model: bytes) -> UnitAligner:
     return UnitAligner(byte_level, piece_model)
 
 
+_COLUMNS = ["block", "at", "doc_id", "n_a", "n_b", "groups", "n_links", "links", "runs"]
+_NUMBERS = pa.list_(pa.int64())
+_RUNS = pa.list_(pa.struct([("part", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary())]))
+
+
 def _packed(values: np.ndarray) -> bytes:
     return zstandard.compress(values.astype("<i8").tobytes())
 
@@ -120,8 +131,8 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), "<i8")
 
 
-def _block(number: int, doc_ids: list[int | None], aligned: list[tuple[str, bytes, int]], parts: int) -> pa.RecordBatch:
-    """One block of documents with its pair records, sorted and dealt out to the parts. `links` points each link to its record."""
+def _block(number: int, doc_ids: list[int | None], aligned: list[tuple[str, bytes, int]], parts: int) -> Iterator[pa.RecordBatch]:
+    """A block's documents, then its pair records, sorted and dealt out to the parts. `links` points each link to its record."""
     groups, links, sizes = zip(*aligned, strict=True)
     pairs, record, counts = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True, return_counts=True)
     part = (pairs >> 32) % parts
@@ -130,11 +141,14 @@ def _block(number: int, doc_ids: list[int | None], aligned: list[tuple[str, byte
     place[order] = np.arange(len(order))
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
     runs = [{"part": p, "pairs": _packed(pairs[order[a:b]]), "counts": _packed(counts[order[a:b]])} for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
-    row = {"block": number, "doc_ids": doc_ids, "n_a": [s >> 32 for s in sizes], "n_b": [s & 0xFFFFFFFF for s in sizes], "n_links": [len(x) // 8 for x in links], "groups": groups,
-           "links": zstandard.compress(place[record].astype("<i4").tobytes()), "runs": runs}
-    numbers = pa.list_(pa.int64())
-    types = [pa.int64(), numbers, numbers, numbers, numbers, pa.list_(pa.string()), pa.binary(), pa.list_(pa.struct([("part", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary())]))]
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], names=list(row))
+    n = len(doc_ids)
+    empty = lambda k: [pa.nulls(k, t) for t in (_NUMBERS, pa.binary(), _RUNS)]
+    documents = [pa.array([number] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(doc_ids, pa.int64()), pa.array([s >> 32 for s in sizes], pa.int64()),
+                 pa.array([s & 0xFFFFFFFF for s in sizes], pa.int64()), pa.array(groups, pa.string()), *empty(n)]
+    yield pa.RecordBatch.from_arrays(documents, names=_COLUMNS)
+    packed = zstandard.compress(place[record].astype("<i4").tobytes())
+    whole = [pa.array([number], pa.int64()), *(pa.nulls(1, c.type) for c in documents[1:6]), pa.array([[len(x) // 8 for x in links]], _NUMBERS), pa.array([packed], pa.binary()), pa.array([runs], _RUNS)]
+    yield pa.RecordBatch.from_arrays(whole, names=_COLUMNS)
 
 
 def _merge_runs(runs: pa.Table) -> pa.Table:
@@ -189,28 +203,25 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, number = unit_aligner(*shared.value), TaskContext.get().partitionId() << 32
         doc_ids: list[int | None] = []
-        aligned: list[tuple[str, bytes, int]] = []
+        texts: list[str | None] = []
         size = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                text = text.as_py()
-                if len(align.known) > KNOWN_ALIGNED:
-                    align.known.clear()
-                aligned.append(align(text))
                 doc_ids.append(doc_id)
-                size += len(text or "")
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
                 if size >= BLOCK_BYTES:
-                    yield _block(number, doc_ids, aligned, parts)
-                    doc_ids, aligned, size, number = [], [], 0, number + 1
+                    yield from _block(number, doc_ids, align(texts), parts)
+                    doc_ids, texts, size, number = [], [], 0, number + 1
         if doc_ids:
-            yield _block(number, doc_ids, aligned, parts)
+            yield from _block(number, doc_ids, align(texts), parts)
 
-    blocks = written(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(spill, BLOCKS), "aligned-blocks")
+    rows = written(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(spill, BLOCKS), "aligned-blocks")
+    blocks = rows.where("at IS NULL")
     runs = blocks.select("block", F.explode("runs").alias("run")).select("block", "run.*")
     counted = runs.groupBy("part").applyInArrow(_merge_runs, COUNTED)
     sums = blocks.select("block", "n_links", "links").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_add_up, SUMS)
-    documents = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_a", "n_b", "groups")).alias("at", "document"))
-    return documents.select("block", "at", F.col("document.doc_ids").alias("doc_id"), "document.n_a", "document.n_b", "document.groups"), sums
+    return rows.where("at IS NOT NULL").select("block", "at", "doc_id", "n_a", "n_b", "groups"), sums
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
