@@ -216,7 +216,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
         if doc_ids:
             yield from _block(number, doc_ids, align(texts), parts)
 
-    rows = written(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(spill, BLOCKS), "aligned-blocks")
+    rows = written(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(spill, BLOCKS), "aligned-blocks", compression="zstd")
     blocks = rows.where("at IS NULL")
     runs = blocks.select("block", F.explode("runs").alias("run")).select("block", "run.*")
     counted = runs.groupBy("part").applyInArrow(_merge_runs, COUNTED)
