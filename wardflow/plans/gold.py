@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import department_key, fact_key
@@ -169,15 +169,16 @@ def discharges(batch: DataFrame) -> DataFrame:
 
 def match_discharges(batch: DataFrame, open_sessions: DataFrame) -> DataFrame:
     """Open stays with a discharge of the same patient and bed at or after admission;
-    each stay takes its earliest such discharge."""
-    d = discharges(batch).alias("d")
-    o = open_sessions.alias("o")
-    cond = ((F.col("d.patient_id") == F.col("o.patient_id")) & (F.col("d.bed_id") == F.col("o.bed_id"))
-            & (F.col("d.discharge_time") >= F.col("o.admission_time")))
-    return (d.join(o, cond, "inner")
-            .groupBy(F.col("o.patient_id").alias("patient_id"), F.col("o.bed_id").alias("bed_id"),
-                     F.col("o.admission_time").alias("admission_time"))
-            .agg(F.min("d.discharge_time").alias("discharge_time")))
+    each stay takes its earliest such discharge.
+
+    Stays and discharges of a (patient, bed) are looked at in one time order, never paired."""
+    stays = open_sessions.select("patient_id", "bed_id", F.col("admission_time").alias("at"), F.lit(0).alias("kind"))
+    ends = discharges(batch).select("patient_id", "bed_id", F.col("discharge_time").alias("at"), F.lit(1).alias("kind"))
+    later = Window.partitionBy("patient_id", "bed_id").orderBy("at", "kind").rowsBetween(1, Window.unboundedFollowing)
+    first_end = F.first(F.when(F.col("kind") == 1, F.col("at")), ignorenulls=True).over(later)
+    both = stays.unionByName(ends).where("patient_id IS NOT NULL AND bed_id IS NOT NULL AND at IS NOT NULL")
+    return (both.withColumn("discharge_time", first_end).where("kind = 0 AND discharge_time IS NOT NULL")
+            .select("patient_id", "bed_id", F.col("at").alias("admission_time"), "discharge_time").distinct())
 
 
 def orphan_discharges(batch: DataFrame, open_sessions: DataFrame, matches: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def bed_occupancy(fact, dim_patient, history=False):
 def bed_turnover_rate(fact, dim_patient, history=False):
     j = joined_facts(fact, dim_patient, history)
     return j.groupBy("gender").agg(
-        F.try_divide(F.count_distinct("fact_key").cast("double"),
+        F.try_divide(F.count(F.lit(1)).cast("double"),  # each stay is one fact
                      F.count_distinct("bed_id").cast("double")).alias("bed_turnover_rate"))
 
 
@@ -76,7 +76,7 @@ def avg_treatment_duration(fact, dim_patient, dim_department, history=False):
 def patient_volume_trend(fact, dim_patient, history=False):
     j = joined_facts(fact, dim_patient, history)
     return j.groupBy("admission_date", "gender").agg(
-        F.count_distinct("fact_key").alias("patient_count"))
+        F.count(F.lit(1)).alias("patient_count"))
 
 
 def patient_volume_trend_approx(fact, dim_patient, history=False, rsd=APPROX_RSD):
