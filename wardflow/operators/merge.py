@@ -60,8 +60,3 @@ def update_matched(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     out = [F.when(matched, set_columns[c]).otherwise(F.col(c)).alias(c) if c in set_columns
            else F.col(c) for c in target.columns]
     return joined.select(*out)
-
-
-def replace_where(target: DataFrame, rows: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where the predicate is not true are kept; the given rows replace the rest."""
-    return target.filter(~F.coalesce(predicate, F.lit(False))).unionByName(rows.select(*target.columns))
