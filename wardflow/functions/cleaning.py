@@ -49,7 +49,7 @@ def json_object(text: Column, schema: StructType | MapType) -> Column:
     It is found in its place only if the text is one whole object.
     """
     end = F.xxhash64(text).cast("string")
-    element = schema.add(END_FIELD, StringType()) if isinstance(schema, StructType) else schema
+    element = StructType([*schema.fields, StructField(END_FIELD, StringType())]) if isinstance(schema, StructType) else schema
     both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"'), end, F.lit('"}]')), ArrayType(element),
                        {"allowSingleQuotes": "false"})
     # A filter over one element keeps the parse a single expression.

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.plans import capacity, gold, kpis, planning, quality, rebuild, serving, silver, stays, topic_audit
+from wardflow.plans import capacity, fates, gold, kpis, planning, quality, rebuild, serving, silver, stays, topic_audit
 from wardflow.plans.gold_run import RunStopped, run_gold, seed_store
 from wardflow.plans.gold_store import GoldStore
 from wardflow.schemas import (
@@ -550,6 +550,13 @@ def stays_by_patient_and_bed(spark, source_dir):
     return stays.stays_by_patient_and_bed(silver_frame(spark, source_dir), load(spark, source_dir, "seed_open_sessions", OPEN_SESSIONS))
 
 
+def record_fates(spark, source_dir):
+    """What became of every topic record in cleaning and the gold run after it."""
+    mark = gold.high_water_micros(load(spark, source_dir, "seed_control", CONTROL))
+    return fates.record_fates(records(spark, source_dir), CLEANING_CLOCK, mark, load(spark, source_dir, "seed_open_sessions", OPEN_SESSIONS),
+                              load(spark, source_dir, "seed_bed_state", BED_STATE))
+
+
 def topic_loss_report(spark, source_dir):
     """Runs of present and of lost offsets per topic partition."""
     return topic_audit.topic_loss_report(records(spark, source_dir))
