@@ -14,12 +14,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from wardflow.plans import capacity, fates, gold, kpis, planning, quality, rebuild, serving, silver, stays, topic_audit
+from wardflow.plans import capacity, change_feed, fates, gold, kpi_store, kpis, payload_fields, planning, quality, rebuild, serving, silver, stays, topic_audit
 from wardflow.plans.gold_run import RunStopped, run_gold, seed_store
 from wardflow.plans.gold_store import GoldStore
 from wardflow.schemas import (
-    BED_STATE, CONTROL, DIM_DEPARTMENT, DIM_PATIENT, FACT, GOLD_TABLES, LOCATION,
+    BED_STATE, CONTROL, DIM_DEPARTMENT, DIM_PATIENT, FACT, GOLD_CHANGES, GOLD_TABLES, LOCATION,
     OPEN_SESSIONS, SEED_TABLES, SILVER, WARD_CAPACITY,
 )
 from wardflow.session import scratch_path, use_utc
@@ -37,6 +38,8 @@ FORECAST_CLOCK = dt.datetime(2025, 3, 1, 0, 0, 0, tzinfo=UTC)
 AS_OF = dt.datetime(2025, 2, 15, 0, 0, 0, tzinfo=UTC)
 
 TOPIC_TABLE = "adt_messages"
+# Payload fields that newer producers send, as columns.
+PROMOTED = {"schema_version": LongType(), "source": StringType(), "note": StringType()}
 
 
 def _path(source_dir: str, name: str) -> str:
@@ -72,6 +75,14 @@ def silver_clean_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, out, SILVER)
 
 
+def silver_promote_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver written with all other payload fields, three of which then become columns of the stored table."""
+    kept, out = scratch_path(spark, "silver-fields"), scratch_path(spark, "silver-promoted")
+    write_table(payload_fields.clean_with_other_fields(records(spark, source_dir), CLEANING_CLOCK), kept)
+    write_table(payload_fields.promote(read_table(spark, kept), PROMOTED), out)
+    return read_table(spark, out).select(*SILVER.names, *PROMOTED)
+
+
 def unparseable_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine records that are not a JSON event, next to bronze."""
     out = scratch_path(spark, "quarantine")
@@ -340,6 +351,24 @@ def dashboard_after_gold_run(spark, source_dir):
     return serving.dashboard(spark, database)
 
 
+def kpi_refresh_touched_dates(spark, source_dir):
+    """The KPIs after a gold run, of which only the admission dates it touched were computed anew."""
+    store, partials = seeded_store(spark, source_dir), scratch_path(spark, "kpis")
+    kpi_store.refresh_kpis(store, partials)
+    run_gold(spark, store.root, written_silver(spark, source_dir), RUN_CLOCK)
+    kpi_store.refresh_kpis(store, partials)
+    return kpi_store.stored_kpis(store, partials)
+
+
+def gold_change_feed(spark, source_dir):
+    """The gold rows that a run inserted, updated or deleted, written as a table with their new values."""
+    store, out = seeded_store(spark, source_dir), scratch_path(spark, "gold-changes")
+    before = store.snapshot()
+    run_gold(spark, store.root, written_silver(spark, source_dir), RUN_CLOCK)
+    write_table(change_feed.gold_changes(before, store.snapshot()), out)
+    return read_table(spark, out, GOLD_CHANGES, infer=False).drop("new_values")
+
+
 def _run_star(spark, source_dir):
     store = seeded_store(spark, source_dir)
     run_gold(spark, store.root, written_silver(spark, source_dir), RUN_CLOCK)

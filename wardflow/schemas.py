@@ -58,6 +58,21 @@ CONTROL = _s(("pipeline_name", StringType()), ("last_processed_ts", TimestampTyp
 GOLD_LOG = _s(("seq", IntegerType()), ("run_id", StringType()), ("buckets", IntegerType()),
               ("table_name", StringType()), ("part", StringType()), ("folder", StringType()))
 
+# What a gold run changed.
+GOLD_CHANGES = _s(("table_name", StringType()), ("row_key", StringType()), ("change", StringType()),
+                  ("new_values", StringType()))
+
+# Which folder holds the silver rows of each compacted date, and which micro-batches those contain.
+SILVER_LOG = _s(("seq", IntegerType()), ("event_date", StringType()), ("batch_id", StringType()),
+                ("folder", StringType()))
+
+# KPIs before they are merged over admission dates, and the gold run up to which they are refreshed.
+KPI_PARTIALS = _s(("admission_date", DateType()), ("has_patient", BooleanType()), ("gender", StringType()),
+                  ("has_department", BooleanType()), ("department", StringType()), ("stays", LongType()),
+                  ("open", LongType()), ("in_bed", LongType()), ("closed", LongType()), ("hours", DoubleType()),
+                  ("long_stays", LongType()), ("beds", BinaryType()), ("long_patients", BinaryType()))
+KPI_REFRESHED = _s(("seq", IntegerType()))
+
 WARD_CAPACITY = _s(("ward_id", LongType()), ("hospital_id", IntegerType()),
                    ("department", StringType()), ("ward_name", StringType()),
                    ("first_bed", IntegerType()), ("beds", IntegerType()),
