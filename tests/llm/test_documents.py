@@ -144,6 +144,36 @@ def test_licences_inside_other_text(spark):
     assert sorted(map(tuple, found)) == [(0, "MIT", 1.0, 1), (1, "MIT", 1.0, 1), (2, "GPL-2.0-or-later", 1.0, 1), (3, "CC-BY-SA-4.0", 1.0, 1)]
 
 
+def test_licences_of_similar_wording(spark):
+    # made-up files with the wording of real licences
+    wording = {name: text for name, text in license_scan.TEMPLATES}
+    start = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+    first = "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n\n"
+    second = "2. Redistributions in binary form must reproduce the above copyright notice,\nthis list of conditions and the following disclaimer in the documentation\nand/or other materials provided with the distribution.\n\n"
+    third = f"3. {wording['BSD-3-Clause']}\n\n"
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED.'
+    texts = [start + first + second + end, start + first + second + third + end, wording["LGPL-2.0-or-later"], wording["LGPL-2.1-or-later"].replace("; either", ";\neither"), wording["GPL-3.0-or-later"],
+             "This project is not licensed under the terms of the MIT license.", "It is not released under the MIT License.", "This work is licensed under the GNU General Public License, version 4."]
+    found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(0, "BSD-2-Clause"), (1, "BSD-3-Clause"), (2, "LGPL-2.0-or-later"), (3, "LGPL-2.1-or-later"), (4, "GPL-3.0-or-later")]
+
+
+def test_quality_limits_follow_a_plain_count(spark):
+    r = random.Random(8)
+    rows = [(i, " ".join(r.choice("aeiouklmnst") * r.randint(2, 9 if i % 9 else 90) for _ in range(40)), "en", "ab"[i % 2]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    verdicts = sorted(map(tuple, quality_rules.quality_verdicts(docs).collect()))
+    assert verdicts == sorted(map(tuple, quality_rules.quality_verdicts(docs.repartition(7)).collect()))
+    means = {i: sum(map(len, t.split())) / 40 for i, t, _, _ in rows}
+    for source in (0, 1):
+        own = sorted(m for i, m in means.items() if i % 2 == source)
+        q1, q2, q3 = (own[math.ceil(p * len(own)) - 1] for p in (0.25, 0.5, 0.75))
+        room = quality_rules.SPREADS * max(q3 - q1, 1.0)
+        for i, kept in ((v[0], v[7]) for v in verdicts if v[0] % 2 == source):
+            gap = abs(means[i] - q2) - room
+            assert kept == (gap < 0) or abs(gap) < 0.6
+
+
 def test_languages(spark, nothing):
     # made-up languages with letters of their own
     make = lambda lang, seed: prose(seed, 40).translate(str.maketrans("aeiou", "xyzqw")) if lang == "b" else prose(seed, 40)

@@ -1,8 +1,9 @@
 """Quality rules whose limits follow each group's own documents.
 
-Every document gets a few cheap measures. Per language and source, KLL quantile sketches describe how a
-measure is spread, and a document far outside its group's usual range is rejected. The sketches merge: a
-group with few documents takes the limits of its language, and a small language those of the whole corpus.
+Every document gets a few cheap measures. Per language and source, quantile sketches describe how a measure is
+spread, and a document far outside its group's usual range is rejected. A sketch holds the number of documents in
+each of a bounded number of logarithmic buckets, so it has no random part, and sketches merge by adding: a group with
+few documents takes the limits of its language, and a small language those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from functools import reduce
 from string import ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import WHITE_SPACE, read, without, words_of, written
@@ -37,6 +38,9 @@ RULES = (
     Rule("repeat_share", 0.05),
     Rule("mean_word_chars", 1.0, both_sides=True),
 )
+# Neighbouring buckets differ by this factor; quantiles are right within half of it.
+BUCKET_RATIO = 1.02
+LEAST_VALUE = 1e-6
 SPREADS = 4.0
 MIN_GROUP = 200
 
@@ -93,30 +97,39 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
+def _bucket(value: Column) -> Column:
+    """The number of a value's bucket, 0 for values next to nothing."""
+    return F.when(value < LEAST_VALUE, F.lit(0)).otherwise(1 + F.floor(F.log(value / LEAST_VALUE) / F.log(F.lit(BUCKET_RATIO)))).cast("int")
+
+
+def _bucket_value(bucket: Column) -> Column:
+    return F.when(bucket == 0, F.lit(0.0)).otherwise(LEAST_VALUE * F.pow(F.lit(BUCKET_RATIO), bucket - 0.5))
+
+
 def group_limits(measured: DataFrame, lang: str, source: str, min_group: int = MIN_GROUP) -> DataFrame:
     """Per language and source: the lowest and highest accepted value of each measure.
 
-    A limit lies SPREADS interquartile ranges from the median. Documents that fail the base rules don't shape the limits, yet their groups get some. Columns: lang, source, limits (struct).
+    A limit lies SPREADS interquartile ranges from the median. Documents that fail the base rules don't shape the limits; a group of only such has none. Columns: lang, source, limits (struct).
     """
-    names = [r.measure for r in RULES]
-    usable = ~base_failed()
-    fine = measured.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
-        F.count_if(usable).alias("n"), *[F.kll_sketch_agg_double(F.when(usable, F.col(m))).alias(m) for m in names])
-    fine = written(fine, "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in names]]
-
-    def fences(sketches: DataFrame, level: str, keys: list[str]) -> DataFrame:
+    values = F.array(*[F.struct(F.lit(r.measure).alias("measure"), _bucket(F.col(r.measure)).alias("bucket")) for r in RULES])
+    usable = measured.where(~base_failed()).select(F.col(lang).alias("lang"), F.col(source).alias("source"), F.explode(values).alias("v"))
+    sketches = written(usable.groupBy("lang", "source", "v.measure", "v.bucket").agg(F.count("*").alias("n")), "quality-sketches")
+
+    def fences(level: str, keys: list[str]) -> DataFrame:
+        group = Window.partitionBy(*keys, "measure")  # as many rows as buckets
+        ranked = sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n")).withColumns(
+            {"upto": F.sum("n").over(group.orderBy("bucket")), "total": F.sum("n").over(group)})
+        quartiles = ranked.groupBy(*keys, "measure", "total").agg(*[_bucket_value(F.min(F.when(F.col("upto") >= p * F.col("total"), F.col("bucket")))).alias(q) for q, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75))])
         limit = []
         for r in RULES:
-            q = [F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(F.col(r.measure), F.lit(p))) for p in (0.25, 0.5, 0.75)]
-            room = SPREADS * F.greatest(q[2] - q[0], F.lit(r.least_spread))
-            limit += [(q[1] - room if r.both_sides else F.lit(float("-inf"))).alias(f"{r.measure}_low"), (q[1] + room).alias(f"{r.measure}_high")]
-        return sketches.select(*keys, F.when(F.col("n") >= (min_group if keys else 1), F.struct(*limit)).alias(level))
-
-    by_group = fences(fine, "own", ["lang", "source"])
-    by_lang = fences(fine.groupBy("lang").agg(*merged), "of_lang", ["lang"]).withColumnRenamed("lang", "l")
-    of_all = fences(fine.agg(*merged), "of_all", [])
-    limits = by_group.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(F.broadcast(of_all))  # of_all is one row
+            own = lambda value: F.max(F.when(F.col("measure") == r.measure, value))
+            room = SPREADS * F.greatest(F.col("q3") - F.col("q1"), F.lit(r.least_spread))
+            limit += [own(F.col("q2") - room if r.both_sides else F.lit(float("-inf"))).alias(f"{r.measure}_low"), own(F.col("q2") + room).alias(f"{r.measure}_high")]
+        merged = quartiles.groupBy(*keys).agg(F.max("total").alias("n"), F.struct(*limit).alias("limits"))
+        return merged.select(*keys, F.when(F.col("n") >= (min_group if keys else 1), F.col("limits")).alias(level))
+
+    by_lang = fences("of_lang", ["lang"]).withColumnRenamed("lang", "l")
+    limits = fences("own", ["lang", "source"]).join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(F.broadcast(fences("of_all", [])))  # of_all is one row
     return written(limits.select("lang", "source", F.coalesce("own", "of_lang", "of_all").alias("limits")), "quality-limits")
 
 
