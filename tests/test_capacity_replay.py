@@ -77,3 +77,16 @@ def test_bronze_restart_neither_loses_nor_repeats(spark, workdir):
     landed = Counter(r.raw_json for r in spark.read.parquet(path).collect())
     expected = Counter(r.raw_json for r in silver.bronze_rows(src.select(*TOPIC_RECORD.fieldNames())).collect())
     assert landed == expected
+
+
+def test_bronze_takes_a_topic_stored_as_one_file_or_as_a_folder(spark, workdir):
+    at = dt.datetime(2025, 3, 1)
+    # made-up payloads
+    topic = spark.createDataFrame([(None, f'{{"n": {i}}}'.encode(), "t", 0, i, at, 0) for i in range(9)], TOPIC_RECORD)
+    topic.repartition(3).write.parquet(f"{workdir}/folder/adt_messages.parquet")
+    spark.range(3).write.parquet(f"{workdir}/folder/other.parquet")
+    os.mkdir(f"{workdir}/file")
+    topic.toPandas().to_parquet(f"{workdir}/file/adt_messages.parquet", coerce_timestamps="us")
+    for stored in ("folder", "file"):
+        landed = jobs.bronze_ingest(spark, f"{workdir}/{stored}")
+        assert sorted(r.raw_json for r in landed.collect()) == [f'{{"n": {i}}}' for i in range(9)], stored
