@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow.llm.hard_negatives import mine_negatives, threshold_scores, usable_rows
+from wardflow.llm.hard_negatives import mine_negatives, pair_blocks, threshold_scores, usable_rows
 
 SCHEMA = "vec_id bigint, label int, embedding array<float>, score int, rank string, window int"
 
@@ -57,3 +57,11 @@ def test_nothing_to_mine(spark):
     assert mine_negatives(usable_rows(nothing), F.lit(True)).count() == 0
     alone = spark.createDataFrame([(1, 1, [1.0], 0, "", 0)], SCHEMA)
     assert mine_negatives(usable_rows(alone), F.lit(True)).count() == 0
+
+
+def test_blocks_of_vectors_are_not_broadcast(spark):
+    blocks = spark.createDataFrame([([1.0],), ([2.0],)], "rows array<double>")
+    queries = spark.createDataFrame([([3.0],), ([4.0],)], "anchors array<double>")
+    pairs = pair_blocks(blocks, queries)
+    assert sorted(map(tuple, pairs.collect())) == [([r], [a]) for r in (1.0, 2.0) for a in (3.0, 4.0)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()

@@ -108,10 +108,19 @@ def _best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], names=["anchor_id", "window", "vec_id", "score"])
 
 
-def _blocks(rows: DataFrame, key: str, size: int, columns: list[str], name: str) -> tuple[DataFrame, int]:
-    """Rows in arrays of about `size`, numbered from 0, and how many there are."""
+def _blocks(rows: DataFrame, key: str, size: int, columns: list[str], name: str) -> DataFrame:
+    """Rows in arrays of about `size`, written to files of a few blocks each."""
     n = max(1, ceil(rows.count() / size))
-    return rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n)).alias("block")).agg(F.collect_list(F.struct(*columns)).alias(name)), n
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n))).repartition(n, "block")
+    return written(dealt.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias(name)).select(name), f"{name}-blocks")
+
+
+def pair_blocks(blocks: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every block of rows beside every block of anchors.
+
+    Tasks read both from their files. Packed vectors look like a small table, which Spark would otherwise gather on the driver and broadcast.
+    """
+    return blocks.hint("shuffle_replicate_nl").crossJoin(queries).select("rows", "anchors")
 
 
 def fill_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -120,13 +129,13 @@ def fill_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
     `windows` has anchor_id, label and vector of the anchor, window (a number), low and high (scores), wanted (how many rows) and
     same (whether rows of the anchor's label are wanted, or others). A window gets fewer rows only if no more lie in it.
     """
-    blocks, parts = _blocks(rows, "vec_id", BLOCK_ROWS, ["vec_id", "label", "vector"], "rows")
-    blocks, left, results = written(blocks, "vector-blocks"), written(windows, "windows"), []
+    blocks = _blocks(rows, "vec_id", BLOCK_ROWS, ["vec_id", "label", "vector"], "rows")
+    left, results = written(windows, "windows"), []
     for fallen in ROUNDS:
         least = left.withColumn("least", F.ceil(F.col("high") - fallen * (F.col("high") - F.col("low"))).cast("double"))
         anchors = least.groupBy("anchor_id").agg(F.first("label").alias("label"), F.first("vector").alias("vector"), F.collect_list(F.struct("window", "least", "high", "wanted", "same")).alias("windows"))
-        queries = _blocks(anchors, "anchor_id", BLOCK_ANCHORS, ["anchor_id", "label", "vector", "windows"], "anchors")[0].select("anchors", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("block"))
-        best = blocks.join(queries, "block").select("rows", "anchors").mapInArrow(_best, FOUND)
+        queries = _blocks(anchors, "anchor_id", BLOCK_ANCHORS, ["anchor_id", "label", "vector", "windows"], "anchors")
+        best = pair_blocks(blocks, queries).mapInArrow(_best, FOUND)
         ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")))
         found = written(ranked.join(left.select("anchor_id", "window", "wanted"), ["anchor_id", "window"]).where("rank <= wanted"), "windows-found")
         full = found.groupBy("anchor_id", "window").agg(F.count("*").alias("n"), F.max("wanted").alias("wanted")).where("n >= wanted") if fallen < 1 else left
@@ -154,6 +163,6 @@ def mine_negatives(rows: DataFrame, is_anchor: Column, positives: int = POSITIVE
     wanted = anchors.join(F.broadcast(longest)).select("anchor_id", "label", "vector", F.lit(0).cast("bigint").alias("window"), (-bound).alias("low"), bound.alias("high"), F.lit(positives).alias("wanted"), F.lit(True).alias("same"))
     pairs = written(fill_windows(rows, wanted).select("anchor_id", F.col("vec_id").alias("window"), F.col("score").alias("positive_score")), "positives")
     low, high = F.ceil(F.col("positive_score") * LOWEST / 100), F.floor(F.col("positive_score") * HIGHEST / 100)
-    near = anchors.join(pairs, "anchor_id").select("anchor_id", "label", "vector", "window", low.cast("double").alias("low"), high.cast("double").alias("high"), F.lit(negatives).alias("wanted"), F.lit(False).alias("same"))
+    near = anchors.hint("merge").join(pairs, "anchor_id").select("anchor_id", "label", "vector", "window", low.cast("double").alias("low"), high.cast("double").alias("high"), F.lit(negatives).alias("wanted"), F.lit(False).alias("same"))
     found = fill_windows(rows, near.where("low <= high")).join(pairs, ["anchor_id", "window"])
     return found.select("anchor_id", F.col("window").alias("positive_id"), "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
