@@ -4,10 +4,15 @@ import datetime as dt
 import glob
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from wardflow.functions.keys import change_hash
+from wardflow.operators.scd2 import scd2_merge
 from wardflow.operators.select import latest_per_key
+from wardflow.plans import silver
 from wardflow.plans.gold import current_patient_keys
+from wardflow.plans.gold_run import seed_store
 from wardflow.plans.gold_store import GoldStore
 from wardflow.schemas import DIM_PATIENT, LOCATION
 
@@ -19,6 +24,51 @@ def exchanged(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins planned as for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffles(df) -> int:
+    return exchanged(df).count("Exchange hashpartitioning")
+
+
+def versions(spark, rows):
+    """Patient versions from (patient_id, gender, age, is_current, surrogate_key), with their hashes."""
+    df = spark.createDataFrame(rows, "patient_id string, gender string, age int, is_current boolean, surrogate_key string")
+    return df.withColumns({"effective_from": F.lit(AT), "effective_to": F.lit(None).cast("timestamp"), "_hash": change_hash("gender", "age")}).select(*DIM_PATIENT.names)
+
+
+def test_versions_and_batch_meet_in_one_shuffle(spark, large_tables):
+    dim = versions(spark, [("same", "F", 1, True, "a"), ("moved", "F", 2, True, "b"), ("moved", "F", 2, True, "b"), ("moved", "M", 3, False, "c"),
+                           ("absent", "M", 4, True, "d"), (None, "M", 5, True, "e"), ("open", "M", None, None, "f")])
+    batch = spark.createDataFrame([("same", "F", 1), ("moved", "M", 3), ("new", "M", None), (None, "M", 5), ("open", "M", None)], "patient_id string, gender string, age int")
+    merged = scd2_merge(dim, batch, "patient_id", ["gender", "age"], F.lit(AT + dt.timedelta(days=1)))
+    assert shuffles(merged) == 1
+    old = lambda r: r.surrogate_key if len(r.surrogate_key) == 1 else "new"
+    got = sorted(((r.patient_id, r.age, r.is_current, r.effective_to is not None, old(r)) for r in merged.collect()), key=str)
+    assert got == sorted([("same", 1, True, False, "a"), ("moved", 2, False, True, "b"), ("moved", 2, False, True, "b"), ("moved", 3, False, False, "c"), ("moved", 3, True, False, "new"),
+                          ("absent", 4, True, False, "d"), (None, 5, True, False, "e"), (None, 5, True, False, "new"), ("new", None, True, False, "new"),
+                          ("open", None, None, False, "f"), ("open", None, True, False, "new")], key=str)
+
+
+def test_seeds_are_written_by_the_tasks_that_read_them(spark, workdir):
+    store, rows = GoldStore(spark, workdir), [(str(i), "F", i, True, str(i)) for i in range(90)]
+    seed_store(spark, store, {"dim_patient": versions(spark, rows).repartition(3)})
+    [folder] = store.snapshot().parts("dim_patient").values()
+    assert len(glob.glob(f"{workdir}/{folder}/*.parquet")) == 3
+
+
+def test_record_positions_end_with_the_choice_of_a_record(spark):
+    rows = [("p", "b", "Admission", AT, AT, 0, at, gender) for at, gender in ((2, "M"), (1, "F"))]
+    df = spark.createDataFrame(rows, "patient_id string, bed_id string, activity_type string, activity_time timestamp, timestamp timestamp, partition int, offset long, gender string")
+    assert [r.asDict() for r in silver.dedup_earliest(df).collect()] == [{"patient_id": "p", "bed_id": "b", "activity_type": "Admission", "activity_time": AT, "gender": "F"}]
+
+
 def test_latest_row_is_not_shuffled_beside_its_order(spark):
     rows = [("p", AT, "b", 1), ("p", AT, "a", 2), ("p", AT - dt.timedelta(hours=1), "A", 3), ("q", None, None, 4), ("q", AT, "z", 5)]
     df = spark.createDataFrame(rows, "k string, at timestamp, tie string, other int")
