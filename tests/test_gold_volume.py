@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.keys import change_hash
 from wardflow.operators.scd2 import scd2_merge
 from wardflow.operators.select import latest_per_key
-from wardflow.plans import silver
+from wardflow.plans import change_feed, silver
 from wardflow.plans.gold import current_patient_keys
 from wardflow.plans.gold_run import seed_store
 from wardflow.plans.gold_store import GoldStore
@@ -63,6 +63,14 @@ def test_seeds_are_written_by_the_tasks_that_read_them(spark, workdir):
     assert len(glob.glob(f"{workdir}/{folder}/*.parquet")) == 3
 
 
+def test_changed_rows_are_found_in_one_shuffle(spark, workdir, large_tables):
+    store = GoldStore(spark, workdir)
+    before = store.snapshot()
+    seed_store(spark, store, {"dim_patient": versions(spark, [(str(i), "F", i, True, str(i)) for i in range(90)])})
+    changes = change_feed.table_changes(before, store.snapshot(), "dim_patient")
+    assert changes.where("change = 'inserted'").count() == 90 and shuffles(changes) == 1
+
+
 def test_record_positions_end_with_the_choice_of_a_record(spark):
     rows = [("p", "b", "Admission", AT, AT, 0, at, gender) for at, gender in ((2, "M"), (1, "F"))]
     df = spark.createDataFrame(rows, "patient_id string, bed_id string, activity_type string, activity_time timestamp, timestamp timestamp, partition int, offset long, gender string")
