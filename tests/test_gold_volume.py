@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wardflow.functions.keys import change_hash
 from wardflow.operators.scd2 import scd2_merge
 from wardflow.operators.select import latest_per_key
-from wardflow.plans import change_feed, silver
+from wardflow.plans import change_feed, kpi_store, silver
 from wardflow.plans.gold import current_patient_keys
 from wardflow.plans.gold_run import seed_store
 from wardflow.plans.gold_store import GoldStore
-from wardflow.schemas import DIM_PATIENT, LOCATION
+from wardflow.schemas import DIM_DEPARTMENT, DIM_PATIENT, FACT, LOCATION
 
 AT = dt.datetime(2025, 3, 1)
 
@@ -56,6 +56,14 @@ def test_versions_and_batch_meet_in_one_shuffle(spark, large_tables):
                           ("open", None, None, False, "f"), ("open", None, True, False, "new")], key=str)
 
 
+def test_partial_kpis_shuffle_versions_once(spark, large_tables):
+    dim = versions(spark, [("p", "F", 1, True, "a"), ("p", "F", 1, True, "a")])
+    fact = spark.createDataFrame([("k", "a", "d", AT, None, AT.date(), None, True, "b", AT)], FACT)
+    partials = kpi_store.partial_results(fact, dim, spark.createDataFrame([("d", "ICU", 1)], DIM_DEPARTMENT))
+    assert exchanged(partials).count("Exchange hashpartitioning(patient_sk") == 2
+    assert [(r.gender, r.department, r.stays) for r in partials.collect()] == [("F", "ICU", 1)]
+
+
 def test_seeds_are_written_by_the_tasks_that_read_them(spark, workdir):
     store, rows = GoldStore(spark, workdir), [(str(i), "F", i, True, str(i)) for i in range(90)]
     seed_store(spark, store, {"dim_patient": versions(spark, rows).repartition(3)})

@@ -21,7 +21,7 @@ NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 def partial_results(fact: DataFrame, dim_patient: DataFrame, dim_department: DataFrame) -> DataFrame:
     """One row per admission date, gender and department. Facts without a current patient version or without a department have rows of their own."""
-    versions = current_rows(dim_patient).select(F.col("surrogate_key").alias("patient_sk"), "gender", F.lit(True).alias("has_patient")).distinct()
+    versions = current_rows(dim_patient).select(F.col("surrogate_key").alias("patient_sk"), "gender", F.lit(True).alias("has_patient")).repartition("patient_sk").distinct()
     members = dim_department.select(F.col("surrogate_key").alias("department_sk"), "department", F.lit(True).alias("has_department")).distinct()
     joined = fact.join(versions, "patient_sk", "left").join(members, "department_sk", "left").fillna(False, ["has_patient", "has_department"])
     is_open, is_long = F.col("is_currently_admitted"), F.col("length_of_stay_hours") > OVERSTAY_HOURS
