@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.keys import change_hash
 from wardflow.operators.scd2 import scd2_merge
 from wardflow.operators.select import latest_per_key
-from wardflow.plans import change_feed, kpi_store, silver
+from wardflow.plans import change_feed, kpi_store, kpis, silver
 from wardflow.plans.gold import current_patient_keys
 from wardflow.plans.gold_run import seed_store
 from wardflow.plans.gold_store import GoldStore
@@ -56,6 +56,13 @@ def test_versions_and_batch_meet_in_one_shuffle(spark, large_tables):
                           ("open", None, None, False, "f"), ("open", None, True, False, "new")], key=str)
 
 
+def test_versions_are_shuffled_once_for_the_kpis(spark, large_tables):
+    dim = versions(spark, [("p", "F", 1, True, "a"), ("p", "F", 1, True, "a")])
+    fact = spark.createDataFrame([("k", "a", "d", AT, None, AT.date(), None, True, "b", AT)], FACT)
+    joined = kpis.joined_facts(fact, dim)
+    assert joined.count() == 1 and shuffles(joined) == 2
+
+
 def test_partial_kpis_shuffle_versions_once(spark, large_tables):
     dim = versions(spark, [("p", "F", 1, True, "a"), ("p", "F", 1, True, "a")])
     fact = spark.createDataFrame([("k", "a", "d", AT, None, AT.date(), None, True, "b", AT)], FACT)
