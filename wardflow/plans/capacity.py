@@ -127,14 +127,18 @@ def stays_in_event_order(silver: DataFrame, bed_state: DataFrame) -> DataFrame:
 
 
 def rebuilt_stays(silver: DataFrame, bed_state: DataFrame) -> DataFrame:
-    """As stays_in_event_order; ``initial`` marks stays that were open before the first event.
+    """As stays_in_event_order; ``initial`` marks stays that were open before the first event."""
+    return folded_stays(initial_occupants(bed_state).unionByName(bed_events(silver)))
+
+
+def folded_stays(events: DataFrame) -> DataFrame:
+    """The stays that bed events (bed, kind, time, patient) make, applied in order.
 
     Events are hash-partitioned by bed and sorted within partitions by the
     JVM; one Python pass per partition folds the beds in order.
     """
-    events = (initial_occupants(bed_state).unionByName(bed_events(silver))
-              .select("bed_id", "kind", F.unix_micros("activity_time").alias("t_us"), "patient_id"))
-    ordered = (events.repartition("bed_id")
+    timed = events.select("bed_id", "kind", F.unix_micros("activity_time").alias("t_us"), "patient_id")
+    ordered = (timed.repartition("bed_id")
                .sortWithinPartitions("bed_id", (F.col("kind") != F.lit(INITIAL)), "t_us", "kind",
                                      "patient_id"))
     stays = ordered.mapInPandas(fold_sorted_beds, FOLD_SCHEMA)

@@ -1,128 +1,80 @@
 """Per-bed stay state kept in a stream.
 
-Bed events (the silver stream's admissions and discharges, plus each bed's
-initial occupant) are grouped by bed.  Each bed's state holds its current
-occupant and a buffer of events not yet behind the watermark.  Buffered
-events are applied in (time, discharges first, patient) order once the
-watermark passes them, by the same rule as the batch fold: an admission
-takes a free bed, its occupant's discharge frees it, every other event is
-rejected.  A stay is emitted once, when it closes; open stays are emitted
-when an end-of-input marker moves the watermark past every event.
+Each micro-batch of silver rows is applied to the state that the one before it left: the stays still open, and the events newer than the
+watermark (the latest event time so far minus the delay), which wait because earlier ones may still come. Events that the watermark has
+passed are applied in order by the same fold as in batch, a whole partition of beds at a time, so the work grows with the events and not
+with a call for every bed.
+
+The tables of a micro-batch are named by its id. One that runs again after a stop starts from the same state and replaces its own output.
 """
 
 from __future__ import annotations
 
-import sys
+import datetime as dt
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from wardflow.plans.capacity import ADMISSION_KIND, DISCHARGE_KIND, INITIAL, bed_events, initial_occupants
+from wardflow.plans.capacity import INITIAL, bed_events, folded_stays, initial_occupants
+from wardflow.sources.tables import partition_values, write_table
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+DELAY = dt.timedelta(minutes=10)
+EVENT_SCHEMA = "bed_id string, kind int, activity_time timestamp, patient_id string"
+STAY_SCHEMA = "bed_id string, patient_id string, admission_time timestamp, discharge_time timestamp"
+# The state before the first micro-batch, whose id is 0.
+SEED = -1
 
-# Kind of the end-of-input marker and its event time (microseconds).
-END_KIND = 9
-END_MICROS = 7_258_118_400_000_000  # 2200-01-01 00:00:00 UTC
-END_BED = "\u0000end-of-input"
-DELAY = "10 minutes"
 
-EVENT_SCHEMA = "bed_id string, kind int, activity_time timestamp, patient_id string"
-STATE_SCHEMA = ("occupant string, since long, buf_kind array<int>, buf_time array<long>, "
-                "buf_patient array<string>")
-OUT_SCHEMA = "bed_id string, patient_id string, admitted long, discharged long"
-NEVER = None
-
-
-def _apply(events, occupant, since, bed, out):
-    """Fold events (kind, micros, patient) in order; closed stays go to ``out``."""
-    for kind, t, patient in sorted(events, key=lambda e: (e[1], e[0], e[2] or "")):
-        if kind == ADMISSION_KIND:
-            if occupant is None:
-                occupant, since = patient, t
-        elif kind == DISCHARGE_KIND and occupant is not None and occupant == patient:
-            out.append((bed, occupant, since, t))
-            occupant, since = None, None
-    return occupant, since
-
-
-def step_bed(key, batches, state):
-    """State function of one bed for one micro-batch (or its timeout)."""
-    bed = key[0]
-    if state.exists:
-        occupant, since, kinds, times, patients = state.get
-        buffer = list(zip(kinds or [], times or [], patients or []))
-    else:
-        occupant, since, buffer = None, None, []
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ended = False
-    if not state.hasTimedOut:
-        incoming = [(int(k), int(t), p) for pdf in batches
-                    for k, t, p in zip(pdf["kind"], pdf["t_us"], pdf["patient_id"])]
-        ended = any(k == END_KIND for k, _, _ in incoming)
-        # The initial occupant is the bed's state before any event.
-        for k, t, p in sorted(e for e in incoming if e[0] == INITIAL):
-            if occupant is None and not state.exists:
-                occupant, since = p, t
-        # Rows at or behind the watermark can no longer be applied in order.
-        buffer += [e for e in incoming if e[0] in (ADMISSION_KIND, DISCHARGE_KIND)
-                   and e[1] > watermark_us]
-    out = []
-    if bed == END_BED:
-        yield pd.DataFrame(columns=["bed_id", "patient_id", "admitted", "discharged"])
-        return
-    if ended or watermark_us >= END_MICROS - 3_600_000_000:
-        occupant, since = _apply(buffer, occupant, since, bed, out)
-        if occupant is not None:
-            out.append((bed, occupant, since, None))
-        state.remove()
-    else:
-        ready = [e for e in buffer if e[1] <= watermark_us]
-        rest = [e for e in buffer if e[1] > watermark_us]
-        occupant, since = _apply(ready, occupant, since, bed, out)
-        state.update((occupant, since, [e[0] for e in rest], [e[1] for e in rest],
-                      [e[2] for e in rest]))
-        nxt = min((e[1] for e in rest), default=END_MICROS - 7_200_000_000)
-        state.setTimeoutTimestamp(max(nxt // 1000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["bed_id", "patient_id", "admitted", "discharged"],
-                       dtype="object")
-
-
-def stays_stream(events: DataFrame) -> DataFrame:
-    """Stays from a stream of bed events (EVENT_SCHEMA)."""
-    keyed = (events.withWatermark("activity_time", DELAY)
-             .withColumn("t_us", F.unix_micros("activity_time")))
-    out = keyed.groupBy("bed_id").applyInPandasWithState(
-        step_bed, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select("bed_id", "patient_id",
-                      F.timestamp_micros("admitted").alias("admission_time"),
-                      F.timestamp_micros("discharged").alias("discharge_time"))
-
-
-def end_marker(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(END_BED, END_KIND, None, None)], EVENT_SCHEMA) \
-        .withColumn("activity_time", F.timestamp_micros(F.lit(END_MICROS)))
-
-
-def start_stays_stream(spark: SparkSession, silver_stream: DataFrame, control_dir: str,
-                       out_path: str, checkpoint: str) -> StreamingQuery:
-    """Union the silver rows' bed events with a control folder (initial
-    occupants, end marker) and append stays to ``out_path``."""
-    control = spark.readStream.schema(EVENT_SCHEMA).parquet(control_dir)
-    events = bed_events(silver_stream).select("bed_id", "kind", "activity_time", "patient_id") \
-        .unionByName(control)
-    return (stays_stream(events).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path))
-
-
-def write_initial_occupants(bed_state: DataFrame, control_dir: str) -> None:
-    initial_occupants(bed_state).select("bed_id", "kind", "activity_time", "patient_id") \
-        .write.mode("append").parquet(control_dir)
-
-
-def write_end_marker(spark: SparkSession, control_dir: str) -> None:
-    end_marker(spark).write.mode("append").parquet(control_dir)
+def _stays(root: str, batch_id: int) -> str:
+    return f"{root}/stays/batch={batch_id}"
+
+
+def _waiting(root: str, batch_id: int) -> str:
+    return f"{root}/waiting/batch={batch_id}"
+
+
+def _state(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """What a micro-batch left: each occupied bed's stay as its initial event, and the events that wait."""
+    still_open = spark.read.schema(STAY_SCHEMA).parquet(_stays(root, batch_id)).where("discharge_time IS NULL")
+    occupants = still_open.select("bed_id", F.lit(INITIAL).alias("kind"), F.col("admission_time").alias("activity_time"), "patient_id")
+    return occupants, spark.read.schema(EVENT_SCHEMA).parquet(_waiting(root, batch_id))
+
+
+def _watermark(events: DataFrame) -> int | None:
+    """Latest event time minus the delay, in microseconds; None without events."""
+    latest = events.agg(F.max(F.unix_micros("activity_time"))).first()[0]
+    return None if latest is None else latest - DELAY // dt.timedelta(microseconds=1)
+
+
+def write_initial_occupants(bed_state: DataFrame, root: str) -> None:
+    """Start from the beds' occupants before the first event."""
+    seed = initial_occupants(bed_state)
+    write_table(seed.select("bed_id", "patient_id", F.col("activity_time").alias("admission_time"), F.lit(None).cast("timestamp").alias("discharge_time")), _stays(root, SEED))
+    write_table(bed_state.sparkSession.createDataFrame([], EVENT_SCHEMA), _waiting(root, SEED))
+
+
+def apply_micro_batch(silver_rows: DataFrame, batch_id: int, root: str) -> None:
+    """Apply one micro-batch of silver rows to the state."""
+    occupants, waiting = _state(silver_rows.sparkSession, root, batch_id - 1)
+    time, events = F.unix_micros("activity_time"), bed_events(silver_rows)
+    # The latest event always waits, so the waiting events tell the watermark. What comes behind it can't be applied in order any more.
+    passed = _watermark(waiting)
+    events = waiting.unionByName(events if passed is None else events.where(time > passed))
+    watermark = _watermark(events)
+    ready = F.lit(False) if watermark is None else time <= watermark
+    write_table(folded_stays(occupants.unionByName(events.where(ready))).drop("initial"), _stays(root, batch_id))
+    write_table(events.where(~ready), _waiting(root, batch_id))
+
+
+def start_stays_stream(silver_stream: DataFrame, root: str) -> StreamingQuery:
+    """Keep the stays under ``root`` up to date with a stream of silver rows, until its input is drained."""
+    return (silver_stream.writeStream.foreachBatch(lambda rows, batch_id: apply_micro_batch(rows, batch_id, root))
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+
+
+def read_stays(spark: SparkSession, root: str) -> DataFrame:
+    """All stays as if the input ended here: the closed ones, and what the waiting events make of the open ones. The state stays as it is."""
+    occupants, waiting = _state(spark, root, max(map(int, partition_values(spark, f"{root}/waiting", "batch"))))
+    closed = spark.read.schema(f"{STAY_SCHEMA}, batch int").parquet(f"{root}/stays").where("discharge_time IS NOT NULL").drop("batch")
+    return closed.unionByName(folded_stays(occupants.unionByName(waiting)).drop("initial"))
