@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow.functions.keys import change_hash
+from wardflow.functions.keys import change_hash, fact_key
 from wardflow.operators.scd2 import scd2_merge
 from wardflow.operators.select import latest_per_key
 from wardflow.plans import change_feed, kpi_store, kpis, silver
-from wardflow.plans.gold import current_patient_keys
+from wardflow.plans.gold import close_facts, current_patient_keys, insert_facts, merge_facts
 from wardflow.plans.gold_run import seed_store
 from wardflow.plans.gold_store import GoldStore
 from wardflow.schemas import DIM_DEPARTMENT, DIM_PATIENT, FACT, LOCATION
@@ -120,3 +120,23 @@ def test_state_is_written_by_the_tasks_that_hold_it(spark, workdir):
         assert len(written) == files
         assert store.read_parts([part]).select(*LOCATION.names).count() == 90
         assert pq.read_metadata(written[0]).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_facts_are_inserted_closed_and_gathered_in_one_shuffle(spark, large_tables):
+    now, day = AT + dt.timedelta(days=9), dt.timedelta(days=1)
+    stay = lambda patient, at, end=None, bed="b": (patient, at, end, bed)
+    stored = [stay("open", AT), stay("closing", AT), stay("closed", AT, AT + day), stay("twice", AT), stay("twice", AT)]
+    new = [stay("open", AT, bed="other"), stay("new", AT + day), stay("short", AT + day)]
+    matches = spark.createDataFrame([("closing", "b", AT, AT + day), ("closing", "c", AT, AT + 2 * day), ("short", "b", AT + day, AT + 2 * day), ("twice", "b", AT, AT + day), ("absent", "b", AT, AT + day)],
+                                    "patient_id string, bed_id string, admission_time timestamp, discharge_time timestamp")
+
+    def facts(rows):
+        df = spark.createDataFrame(rows, "patient_id string, admission_time timestamp, discharge_time timestamp, bed_id string")
+        known = {"fact_key": fact_key(), "admission_date": F.to_date("admission_time"), "is_currently_admitted": F.col("discharge_time").isNull(), "event_ingestion_time": F.lit(AT)}
+        return df.select(*[known[f.name].alias(f.name) if f.name in known else F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FACT])
+
+    expected = close_facts(insert_facts(facts(stored), facts(new)), matches, F.lit(now))
+    for shares in (1, 3):
+        merged = merge_facts(facts(stored), facts(new), matches, F.lit(now), shares)
+        assert shuffles(merged) == 1
+        assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
